@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from lossrank.plans import label_jobs as L
+from lossrank.plans import report_jobs as R
 from lossrank.plans import scoring_jobs as S
 from tests.oracle import assert_matches
 
@@ -35,6 +36,15 @@ CASES = [
     (S.decile_lift_table, S.DECILE_LIFT_TABLE_SQL),
     (S.calibration_by_grade, S.CALIBRATION_BY_GRADE_SQL),
     (S.lgd_by_grade, S.LGD_BY_GRADE_SQL),
+    (R.status_value_counts, R.STATUS_VALUE_COUNTS_SQL),
+    (R.listing_date_audit, R.LISTING_DATE_AUDIT_SQL),
+    (R.default_rate_by_vintage, R.DEFAULT_RATE_BY_VINTAGE_SQL),
+    (R.loss_by_state, R.LOSS_BY_STATE_SQL),
+    (R.duplicate_listing_audit, R.DUPLICATE_LISTING_AUDIT_SQL),
+    (R.exposure_fallback_audit, R.EXPOSURE_FALLBACK_AUDIT_SQL),
+    (R.listing_validation, R.LISTING_VALIDATION_SQL),
+    (R.profile_shape, R.PROFILE_SHAPE_SQL),
+    (R.label_field_coverage, R.LABEL_FIELD_COVERAGE_SQL),
 ]
 
 
