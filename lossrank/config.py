@@ -47,8 +47,8 @@ class RankConfig:
     min_side_rows: int = 100
     calibration_folds: int = 3
     # Logistic regression solver settings (the objective itself is fixed).
-    max_iter: int = 500
-    tol: float = 1e-11
+    max_iter: int = 1000
+    tol: float = 1e-12
 
     @property
     def resolved_statuses(self) -> tuple[str, ...]:

@@ -9,6 +9,8 @@ one MLlib PipelineModel, so it saves, loads and scores like the plain model.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import IsotonicRegression
@@ -35,20 +37,27 @@ def fit_calibrated(train_folds: DataFrame, spec: FeatureSpec, cfg: RankConfig =
     pre = build_preprocessing(spec, train_folds)
     assembled = pre.transform(train_folds).select("features", "y_pd", "fold").cache()
     stages = list(pre.stages)
-    outputs = []
+
+    def fit_fold(f: int):
+        # Each fold is an independent Spark job; running them from separate
+        # driver threads keeps the executors busy between small iterations.
+        fit_rows = assembled.where(F.col("fold") != f)
+        lr_model = fit_logistic(fit_rows, fit_rows.count(), cfg)
+        lr_model.setRawPredictionCol(f"_raw{f}").setProbabilityCol(f"_prob{f}").setPredictionCol(f"_pred{f}")
+        held = lr_model.transform(assembled.where(F.col("fold") == f))
+        iso_model = fit_isotonic(held, f"_raw{f}", feature_index=1)
+        iso_model.setFeaturesCol(f"_raw{f}").setPredictionCol(f"_cal{f}")
+        return lr_model, iso_model
+
     try:
-        for f in range(cfg.calibration_folds):
-            fit_rows = assembled.where(F.col("fold") != f)
-            n_fit = fit_rows.count()
-            lr_model = fit_logistic(fit_rows, n_fit, cfg)
-            lr_model.setRawPredictionCol(f"_raw{f}").setProbabilityCol(f"_prob{f}").setPredictionCol(f"_pred{f}")
-            held = lr_model.transform(assembled.where(F.col("fold") == f))
-            iso_model = fit_isotonic(held, f"_raw{f}", feature_index=1)
-            iso_model.setFeaturesCol(f"_raw{f}").setPredictionCol(f"_cal{f}")
-            stages += [lr_model, iso_model]
-            outputs.append(f"_cal{f}")
+        with ThreadPoolExecutor(max_workers=cfg.calibration_folds) as pool:
+            fitted = list(pool.map(fit_fold, range(cfg.calibration_folds)))
     finally:
         assembled.unpersist()
+    outputs = []
+    for f, (lr_model, iso_model) in enumerate(fitted):
+        stages += [lr_model, iso_model]
+        outputs.append(f"_cal{f}")
     mean = " + ".join(outputs)
     stages.append(SQLTransformer(statement=f"SELECT *, ({mean}) / {len(outputs)} AS _pd FROM __THIS__"))
     return PDModel(spec, PipelineModel(stages=stages), kind="calibrated")

@@ -117,10 +117,15 @@ def fit_pd_calibrated(spark: SparkSession, folder: str, cfg: RankConfig = DEFAUL
 
 def leakage_auc_gap(spark: SparkSession, folder: str, cfg: RankConfig = DEFAULT) -> DataFrame:
     """Test AUC without and with the snapshot delinquency fields, and their gap."""
-    aucs = []
-    for snapshot in (False, True):
+    from concurrent.futures import ThreadPoolExecutor
+
+    def auc_of(snapshot: bool):
         scored = _scored_test(spark, folder, cfg.with_(include_snapshot=snapshot, calibrate=False))
-        aucs.append(metrics.quality_values(scored)[0])
+        return metrics.quality_values(scored)[0]
+
+    # The two fits are independent Spark jobs and run side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        aucs = list(pool.map(auc_of, (False, True)))
     gap = aucs[1] - aucs[0] if None not in aucs else None
     return spark.createDataFrame([(aucs[0], aucs[1], gap)], "auc_base double, auc_snapshot double, gap double")
 
