@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from lossrank.plans import event_jobs as E
 from lossrank.plans import label_jobs as L
 from lossrank.plans import report_jobs as R
 from lossrank.plans import scoring_jobs as S
@@ -45,6 +46,12 @@ CASES = [
     (R.listing_validation, R.LISTING_VALIDATION_SQL),
     (R.profile_shape, R.PROFILE_SHAPE_SQL),
     (R.label_field_coverage, R.LABEL_FIELD_COVERAGE_SQL),
+    (E.loan_events_upsert, E.LOAN_EVENTS_UPSERT_SQL),
+    (E.loan_state_as_of, E.LOAN_STATE_AS_OF_SQL),
+    (E.loan_events_stream_ingest, E.LOAN_EVENTS_STREAM_INGEST_SQL),
+    (E.loan_status_stream, E.LOAN_STATUS_STREAM_SQL),
+    (E.resolution_stream, E.RESOLUTION_STREAM_SQL),
+    (E.daily_event_counts_stream, E.DAILY_EVENT_COUNTS_STREAM_SQL),
 ]
 
 
