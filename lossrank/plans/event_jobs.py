@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from lossrank.config import DEFAULT, RankConfig
 from lossrank.operators.events import (
+    EVENT_COLUMNS,
     dedup_events,
     finalize_state,
-    merge_partials,
     state_as_of,
     state_partials,
 )
@@ -28,26 +28,31 @@ def _events(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_loan_state(spark: SparkSession, events: DataFrame, state_dir: str) -> int:
     """Apply a batch of feed rows to the loan-state table under ``state_dir``.
 
-    Each applied version ``v<k>`` holds the mergeable per-loan partial state
-    and the ids of every event applied so far.  Events already applied are
-    skipped, so re-applying a batch changes nothing; max / sum merges make the
-    result independent of batch order and size.  Returns the new version.
+    Each version ``v<k>`` holds the de-duplicated event log (one row per
+    event_id, earliest copy) and per-loan partial state.  A new batch is merged
+    into the log, and only the loans it touches are recomputed from the log;
+    every other loan's state is carried over.  Re-applying a batch changes
+    nothing, and any order or cut of the feed gives the same state, even when
+    an earlier copy of an event arrives after a later one.  Returns the new
+    version.
     """
     base = state_dir.rstrip("/")
     current = latest_version(spark, base)
-    fresh = dedup_events(events)
+    batch = events.select(*EVENT_COLUMNS)
+    touched = batch.select("ListingKey").distinct()
     if current is None:
-        new_ids = fresh.select("event_id")
-        merged = state_partials(fresh)
+        log = dedup_events(batch)
+        partials = state_partials(log)
         version = 0
     else:
-        applied = spark.read.parquet(f"{base}/v{current}/applied")
-        fresh = fresh.join(applied, "event_id", "left_anti")
-        merged = merge_partials(spark.read.parquet(f"{base}/v{current}/partials"), state_partials(fresh))
-        new_ids = applied.unionByName(fresh.select("event_id"))
+        old_log = spark.read.parquet(f"{base}/v{current}/log")
+        old_partials = spark.read.parquet(f"{base}/v{current}/partials")
+        log = dedup_events(old_log.unionByName(batch))
+        recomputed = state_partials(log.join(touched, "ListingKey", "left_semi"))
+        partials = old_partials.join(touched, "ListingKey", "left_anti").unionByName(recomputed)
         version = current + 1
-    merged.write.mode("overwrite").parquet(f"{base}/v{version}/partials")
-    new_ids.write.mode("overwrite").parquet(f"{base}/v{version}/applied")
+    log.write.mode("overwrite").parquet(f"{base}/v{version}/log")
+    partials.write.mode("overwrite").parquet(f"{base}/v{version}/partials")
     spark.createDataFrame([(version,)], "version int").coalesce(1).write.mode("overwrite") \
         .parquet(f"{base}/v{version}/_committed")
     return version

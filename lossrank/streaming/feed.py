@@ -66,9 +66,15 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
 
 
 def run_feed_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                    file_glob: str | None = None, files_per_batch: int = 1) -> None:
-    """Process everything available in ``source`` and stop (restartable via ``checkpoint``)."""
+                    file_glob: str | None = None, files_per_batch: int = 1, recursive: bool = False) -> None:
+    """Process everything available in ``source`` and stop (restartable via ``checkpoint``).
+
+    Files are taken oldest first, ``files_per_batch`` per micro-batch; the feed
+    is expected to land in files in arrival order.
+    """
     reader = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(source)
