@@ -129,9 +129,8 @@ def fit_pd(train: DataFrame, spec: FeatureSpec, cfg: RankConfig = DEFAULT) -> PD
     if len([c for c, m in counts.items() if m > 0]) < 2:
         raise ValueError("the train set holds one class only")
     pre = build_preprocessing(spec, train)
-    assembled = pre.transform(train).select("features", "y_pd").cache()
-    try:
-        lr_model = fit_logistic(assembled, sum(counts.values()), cfg)
-    finally:
-        assembled.unpersist()
+    # Left uncached on purpose: MLlib then caches its own blocked instances,
+    # which every L-BFGS iteration reads without re-assembling rows.
+    assembled = pre.transform(train).select("features", "y_pd")
+    lr_model = fit_logistic(assembled, sum(counts.values()), cfg)
     return PDModel(spec, PipelineModel(stages=[*pre.stages, lr_model]))

@@ -98,7 +98,8 @@ def loan_events_upsert(spark: SparkSession, folder: str, cfg: RankConfig = DEFAU
 
 def loan_state_as_of(spark: SparkSession, folder: str, cfg: RankConfig = DEFAULT, as_of: str = AS_OF) -> DataFrame:
     """Loan state as known at ``as_of`` (events happened and received before it)."""
-    return state_as_of(_events(spark, folder), F.lit(as_of).cast("timestamp"))
+    # The trailing 'Z' reads the text as UTC whatever the session time zone.
+    return state_as_of(_events(spark, folder), F.lit(as_of + "Z").cast("timestamp"))
 
 
 def _run_feed(spark: SparkSession, folder: str, label: str) -> str:
