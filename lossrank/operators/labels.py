@@ -61,7 +61,9 @@ def labelled_cohort(df: DataFrame, cfg: RankConfig = DEFAULT) -> DataFrame:
 
 def usable_rows(df: DataFrame, cfg: RankConfig = DEFAULT) -> DataFrame:
     """Labelled resolved rows with an exposure value; zero and negative exposures stay."""
-    return labelled_cohort(df, cfg).where(F.col("ead").isNotNull())
+    # Testing the source column as well lets the scan skip rows without exposure.
+    source = exposure_column(df, cfg)
+    return labelled_cohort(df.where(col_of(source).isNotNull()), cfg).where(F.col("ead").isNotNull())
 
 
 def with_listing_ts(df: DataFrame, cfg: RankConfig = DEFAULT) -> DataFrame:
