@@ -1,0 +1,25 @@
+"""Making this library importable for Python workers on any machine."""
+
+from __future__ import annotations
+
+import os
+import shutil
+import tempfile
+
+from pyspark.sql import SparkSession
+
+import lossrank
+
+_shipped: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send the package to the executors, once per application, as ``--py-files`` would."""
+    context = spark.sparkContext
+    if context.applicationId in _shipped:
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(lossrank.__file__)))
+    if os.path.isdir(root):  # else it was itself installed from a shipped archive
+        archive = os.path.join(tempfile.mkdtemp(prefix="lossrank-lib-"), "lossrank-lib")
+        context.addPyFile(shutil.make_archive(archive, "zip", root, "lossrank"))
+    _shipped.add(context.applicationId)
