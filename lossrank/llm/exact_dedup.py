@@ -117,4 +117,6 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """
     rows = staged(with_row(docs), "dedup-rows")
     named = staged(name_texts(rows.select(ROW, "doc_id", text_or_empty().alias("text"))), "named-texts")
-    return rows.join(copy_groups(named, "doc_id").where("kept").select(ROW), ROW, "left_semi").drop(ROW)
+    # The list of kept rows grows with the table, so it is never broadcast.
+    keep = copy_groups(named, "doc_id").where("kept").select(ROW).hint("merge")
+    return rows.join(keep, ROW, "left_semi").drop(ROW)

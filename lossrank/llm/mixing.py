@@ -186,6 +186,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
                 & (F.col("pass") <= F.col("passes")))
     homes = documents.join(draws, on_block).select(
         F.col(ROW).alias("__taken"), F.col("shard").alias("__shard"), F.xxhash64("key", "pass").alias("__order"))
-    return (kept.join(homes, F.col(ROW) == F.col("__taken"))
+    # The list of taken rows grows with the table, so it is never broadcast.
+    return (kept.join(homes.hint("merge"), F.col(ROW) == F.col("__taken"))
             .repartition("__shard", F.pmod("__order", F.lit(64))).sortWithinPartitions("__shard", "__order")
             .drop(ROW, "__taken", "__shard", "__order"))
