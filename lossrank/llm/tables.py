@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,10 @@ from lossrank.session import checkpoint_dir, fresh_dir
 ROW = "__row"
 
 
+# Lists that collect the folders of staged tables, innermost last.
+_collecting: list[list[str]] = []
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -23,10 +30,33 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_dir(spark, label, parent=checkpoint_dir(spark))
+    if _collecting:
+        _collecting[-1].append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def staged_folders() -> Iterator[list[str]]:
+    """Collect the folders of all tables staged inside the block."""
+    _collecting.append(made := [])
+    try:
+        yield made
+    finally:
+        _collecting.pop()
+
+
+def release(docs: DataFrame, folders: list[str]) -> None:
+    """Delete folders that ``staged_folders`` collected, except those that ``docs`` still reads."""
+    spark = docs.sparkSession
+    read = docs.inputFiles()
+    for folder in folders:
+        if not any(folder.rsplit("/", 1)[-1] in file for file in read):
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    folders.clear()
+
+
 def with_row(docs: DataFrame) -> DataFrame:
     """All columns plus a unique row id; stage the result before using the id twice."""
     return docs.withColumn(ROW, F.monotonically_increasing_id())
