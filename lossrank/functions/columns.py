@@ -20,8 +20,3 @@ def grade_expr(df: DataFrame, grade_cols: tuple[str, ...], missing: str = "NONE"
     """First non-null grade among the grade columns present, else ``missing``."""
     present = [col_of(c) for c in grade_cols if c in df.columns]
     return F.coalesce(*present, F.lit(missing)) if present else F.lit(missing)
-
-
-def has_column(df: DataFrame, name: str) -> bool:
-    """Exact, case-sensitive membership (Spark resolves names case-insensitively)."""
-    return name in df.columns

@@ -13,9 +13,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from lossrank.config import DEFAULT, RankConfig
 from lossrank.operators.features import FeatureSpec
@@ -24,9 +26,17 @@ from lossrank.operators.model import PDModel, build_preprocessing, class_counts,
 
 def fit_isotonic(df: DataFrame, score_col: str, label_col: str = "y_pd", feature_index: int = 0):
     """Non-decreasing least-squares map from a score to the label; equal scores
-    are pooled, values in between are interpolated and the ends are clamped."""
-    iso = IsotonicRegression(featuresCol=score_col, labelCol="_label", isotonic=True, featureIndex=feature_index)
-    return iso.fit(df.withColumn("_label", F.col(label_col).cast("double")))
+    are pooled, values in between are interpolated and the ends are clamped.
+
+    Equal scores are pooled before MLlib sees them, as one row with their mean label and count."""
+    score = F.col(score_col)
+    if not isinstance(df.schema[score_col].dataType, DoubleType):
+        score = vector_to_array(score)[feature_index]
+    pooled = df.groupBy(score.alias(score_col)).agg(F.avg(F.col(label_col).cast("double")).alias("_label"),
+                                                    F.count("*").cast("double").alias("_weight"))
+    iso = IsotonicRegression(featuresCol=score_col, labelCol="_label", isotonic=True, featureIndex=feature_index,
+                             weightCol="_weight")
+    return iso.fit(pooled)
 
 
 def fit_calibrated(train_folds: DataFrame, spec: FeatureSpec, cfg: RankConfig = DEFAULT) -> PDModel:

@@ -51,15 +51,6 @@ def state_partials(events: DataFrame) -> DataFrame:
         F.count("*").alias("n_events"))
 
 
-def merge_partials(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Combine two partial states (disjoint event sets) into one."""
-    both = a.unionByName(b)
-    return both.groupBy("ListingKey").agg(
-        F.max("latest").alias("latest"), F.max("status").alias("status"),
-        F.max("outstanding").alias("outstanding"), F.max("dpd").alias("dpd"), F.max("loss").alias("loss"),
-        F.sum("total_paid").alias("total_paid"), F.sum("n_events").alias("n_events"))
-
-
 def finalize_state(partials: DataFrame) -> DataFrame:
     """Current state per loan from partial state."""
     return partials.select(
@@ -104,7 +95,8 @@ def resolution_partials(events: DataFrame) -> DataFrame:
 
 
 def is_late(max_delay_days: int) -> Column:
-    return F.col("received_at") > F.col("event_time") + F.expr(f"INTERVAL {int(max_delay_days)} DAYS")
+    # In microseconds, so a day has 24 hours in every session time zone.
+    return F.unix_micros("received_at") - F.unix_micros("event_time") > int(max_delay_days) * 86_400_000_000
 
 
 def daily_partials(events: DataFrame, max_delay_days: int = 7) -> DataFrame:

@@ -16,12 +16,10 @@ from pyspark.sql import types as T
 
 from lossrank.config import DEFAULT, RankConfig
 from lossrank.functions.columns import col_of
-from lossrank.operators.ordering import kth_values
+from lossrank.operators.ordering import kth_values, row_ranks
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
                  T.DecimalType, T.BooleanType)
-# A vocabulary this large would put too many coefficients on the driver.
-MAX_VOCABULARY = 2_000_000
 
 
 def feature_roles(schema: T.StructType, cfg: RankConfig = DEFAULT) -> list[tuple[int, str, str]]:
@@ -106,6 +104,38 @@ def modes_from_counts(counts: DataFrame) -> DataFrame:
         .agg(F.min("value").alias("value"))
 
 
+def category_slots(counts: DataFrame) -> DataFrame:
+    """(name, value, slot): every category with its 0-based place in code-point order.
+
+    Spark compares strings by their UTF-8 bytes, which is code-point order.
+    """
+    return row_ranks(counts.select("name", "value"), "name", [F.col("value")], "slot") \
+        .withColumn("slot", F.col("slot").cast("int"))
+
+
+def layout_table(train: DataFrame, cfg: RankConfig = DEFAULT) -> DataFrame:
+    """(index, column_name, category) per slot of the feature vector, without a driver-held vocabulary."""
+    roles = feature_roles(train.schema, cfg)
+    filled = train.agg(*[F.count(F.when(~F.isnan(col_of(n).cast("double")), 1)).alias(f"c{i}") if k == "numeric"
+                         else F.count(col_of(n)).alias(f"c{i}") for i, (_, n, k) in enumerate(roles)]).first()
+    used = [(n, k) for i, (_, n, k) in enumerate(roles) if filled[f"c{i}"]]
+    numeric = [n for n, k in used if k == "numeric"]
+    categorical = [n for n, k in used if k != "numeric"]
+    spark = train.sparkSession
+    fixed = spark.createDataFrame([(i, c, None) for i, c in enumerate(numeric)], "index int, column_name string, category string")
+    if not categorical:
+        return fixed
+    counts = category_counts(train, categorical)
+    sizes = {r["name"]: r["count"] for r in counts.groupBy("name").count().collect()}
+    offsets, at = [], len(numeric)
+    for c in categorical:
+        offsets.append((c, at))
+        at += sizes[c]
+    slots = category_slots(counts).join(F.broadcast(spark.createDataFrame(offsets, "name string, first int")), "name")
+    return fixed.unionByName(slots.select((F.col("first") + F.col("slot")).cast("int").alias("index"),
+                                          F.col("name").alias("column_name"), F.col("value").alias("category")))
+
+
 def learn_features(train: DataFrame, cfg: RankConfig = DEFAULT, exact: bool = True) -> FeatureSpec:
     """Fill values and vocabularies from train rows.
 
@@ -121,9 +151,7 @@ def learn_features(train: DataFrame, cfg: RankConfig = DEFAULT, exact: bool = Tr
     if categorical:
         counts = category_counts(train, categorical).cache()
         modes = {r["name"]: r["value"] for r in modes_from_counts(counts).collect()}
-        n_vocab = counts.count()
-        if n_vocab > MAX_VOCABULARY:
-            raise ValueError(f"{n_vocab} categories exceed the vocabulary limit {MAX_VOCABULARY}")
+        # MLlib's indexer and the coefficients hold one entry per category, so the model needs them here.
         for r in counts.select("name", "value").collect():
             vocab.setdefault(r["name"], []).append(r["value"])
         counts.unpersist()

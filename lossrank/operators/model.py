@@ -83,7 +83,10 @@ def fit_logistic(assembled: DataFrame, n_rows: int, cfg: RankConfig = DEFAULT):
     lr = LogisticRegression(featuresCol="features", labelCol="y_pd", family="binomial",
                             regParam=1.0 / n_rows, elasticNetParam=0.0, standardization=False,
                             fitIntercept=True, maxIter=cfg.max_iter, tol=cfg.tol, aggregationDepth=2)
-    return lr.fit(assembled.withColumn("y_pd", F.col("y_pd").cast("double")))
+    model = lr.fit(assembled.withColumn("y_pd", F.col("y_pd").cast("double")))
+    if model.summary.totalIterations >= cfg.max_iter:
+        raise RuntimeError(f"the logistic fit has not converged after {cfg.max_iter} iterations")
+    return model
 
 
 @dataclass

@@ -48,11 +48,14 @@ def kth_values(long_df: DataFrame, targets: dict[str, list[int]],
     spark = long_df.sparkSession
     data = long_df.select(F.col(name_col).alias("name"), F.col(value_col).cast("double").alias("v")) \
         .where(F.col("v").isNotNull() & ~F.isnan("v"))
+    inf = float("inf")
+    finite = F.when(F.abs("v") < inf, F.col("v"))
     names = list(targets)
     if not names:
         return {}
     stats = {r["name"]: r for r in data.where(F.col("name").isin(names)).groupBy("name")
-             .agg(F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()}
+             .agg(F.count("*").alias("n"), F.min(finite).alias("lo"), F.max(finite).alias("hi"),
+                  F.count_if(F.col("v") == -inf).alias("below"), F.count_if(F.col("v") == inf).alias("above")).collect()}
     found: dict[tuple[str, int], float] = {}
     active = []
     for name in names:
@@ -60,9 +63,14 @@ def kth_values(long_df: DataFrame, targets: dict[str, list[int]],
         if st is None:
             continue
         for rank in sorted(set(targets[name])):
-            if 0 <= rank < st["n"]:
-                active.append({"id": len(active), "name": name, "rank": rank, "want": rank,
-                               "lo": st["lo"], "hi": st["hi"], "n": st["n"]})
+            # Infinities are counted apart, so that every range has a finite width.
+            if 0 <= rank < st["below"]:
+                found[(name, rank)] = -inf
+            elif st["n"] - st["above"] <= rank < st["n"]:
+                found[(name, rank)] = inf
+            elif 0 <= rank < st["n"]:
+                active.append({"id": len(active), "name": name, "rank": rank, "want": rank - st["below"],
+                               "lo": st["lo"], "hi": st["hi"], "n": st["n"] - st["below"] - st["above"]})
     while active:
         pending = []
         for t in active:
@@ -108,8 +116,8 @@ def _finish(spark: SparkSession, data: DataFrame, targets: list[dict], found: di
 
 def _refine(spark: SparkSession, data: DataFrame, targets: list[dict], buckets: int) -> list[dict]:
     ranged = _in_range(data, _ranges(spark, targets))
-    width = F.col("hi") - F.col("lo")
-    bucket = F.least(F.floor((F.col("v") - F.col("lo")) / width * buckets), F.lit(buckets - 1))
+    width = F.col("hi") / 2 - F.col("lo") / 2  # halves cannot overflow
+    bucket = F.least(F.floor((F.col("v") / 2 - F.col("lo") / 2) / width * buckets), F.lit(buckets - 1))
     hist = (ranged.withColumn("b", bucket).groupBy("tid", "b")
             .agg(F.count("*").alias("c"), F.min("v").alias("bmin"), F.max("v").alias("bmax"))
             .collect())
@@ -127,12 +135,6 @@ def _refine(spark: SparkSession, data: DataFrame, targets: list[dict], buckets:
     return nxt
 
 
-def kth_value(df: DataFrame, column: Column, rank: int) -> float | None:
-    """Exact value at one 0-based ascending rank of a numeric column."""
-    long_df = df.select(F.lit("x").alias("name"), column.cast("double").alias("v"))
-    return kth_values(long_df, {"x": [rank]}).get(("x", rank))
-
-
 def _boundaries(df: DataFrame, column: str, n_buckets: int) -> list[float]:
     if n_buckets <= 1:
         return []

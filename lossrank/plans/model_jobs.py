@@ -13,8 +13,10 @@ from lossrank.operators.calibration import fit_calibrated, fit_isotonic as isoto
 from lossrank.operators.features import (
     approx_medians,
     category_counts,
+    category_slots,
     exact_medians,
     feature_roles,
+    layout_table,
     learn_features,
     modes_from_counts,
 )
@@ -68,23 +70,15 @@ def impute_mode(spark: SparkSession, folder: str, cfg: RankConfig = DEFAULT) ->
 
 
 def one_hot_vocabulary(spark: SparkSession, folder: str, cfg: RankConfig = DEFAULT) -> DataFrame:
-    """Every distinct train value of each text feature with its 0-based slot in code-point order.
-
-    Spark compares strings by their UTF-8 bytes, which is code-point order.
-    """
-    from pyspark.sql import Window
-
+    """Every distinct train value of each text feature with its 0-based slot in code-point order."""
     train = _train(spark, folder, cfg)
     counts = category_counts(train, _roles(train, cfg, "categorical"))
-    w = Window.partitionBy("name").orderBy("value")
-    return counts.select(F.col("name").alias("column_name"), F.col("value").alias("category"),
-                         (F.row_number().over(w) - 1).cast("int").alias("slot"))
+    return category_slots(counts).select(F.col("name").alias("column_name"), F.col("value").alias("category"), "slot")
 
 
 def feature_layout(spark: SparkSession, folder: str, cfg: RankConfig = DEFAULT) -> DataFrame:
     """One row per slot of the feature vector: numeric features first, then one-hot slots."""
-    spec = learn_features(_train(spark, folder, cfg), cfg)
-    return spark.createDataFrame(spec.layout(), "index int, column_name string, category string")
+    return layout_table(_train(spark, folder, cfg), cfg)
 
 
 def fit_pd_logistic(spark: SparkSession, folder: str, cfg: RankConfig = DEFAULT) -> DataFrame:
@@ -146,15 +140,10 @@ def model_store(spark: SparkSession, folder: str, cfg: RankConfig = DEFAULT, out
     out_dir = out_dir or fresh_dir(spark, "model_store")
     run = run_expected_loss(read_listings(spark, folder), cfg, out_dir=out_dir)
     stored = load_model(spark, out_dir)
-    test = run.trained.test.drop("split")
-    fresh = run.scored.select("ListingNumber", "ListingKey", "pd_pred", "lgd_pred")
-    reloaded = stored.model.score(test).select(
-        F.col("ListingNumber").alias("_n"), F.col("pd_pred").alias("reloaded_pd_pred"),
-        F.lit(stored.lgd).alias("reloaded_lgd_pred"))
-    # Repeated rows share a ListingNumber and score alike, so one score per number suffices.
-    reloaded = reloaded.groupBy("_n").agg(F.first("reloaded_pd_pred").alias("reloaded_pd_pred"),
-                                          F.first("reloaded_lgd_pred").alias("reloaded_lgd_pred"))
-    return fresh.join(reloaded, fresh["ListingNumber"] == reloaded["_n"], "left").drop("_n")
+    # The reloaded model scores the very rows that the fresh one has scored.
+    both = stored.model.score(run.scored.withColumnRenamed("pd_pred", "fresh_pd_pred"))
+    return both.select("ListingNumber", "ListingKey", F.col("fresh_pd_pred").alias("pd_pred"), "lgd_pred",
+                       F.col("pd_pred").alias("reloaded_pd_pred"), F.lit(stored.lgd).alias("reloaded_lgd_pred"))
 
 
 def _ranking(spark: SparkSession, folder: str, cfg: RankConfig, label: str) -> DataFrame:

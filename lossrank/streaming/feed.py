@@ -52,7 +52,12 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     events_table = f"{out_dir}/events"
     fresh = dedup_events(batch.select(*EVENT_COLUMNS))
     if _exists(spark, events_table):
-        seen = spark.read.parquet(events_table).where(F.col("batch_id") < batch_id).select("event_id")
+        # With a given schema a log without files, as an interrupted first batch leaves it, is empty.
+        # Copies of an event share its time, so only the batch's own span of the log is read.
+        first, last = fresh.agg(F.min(F.unix_micros("event_time")), F.max(F.unix_micros("event_time"))).first()
+        seen = spark.read.schema(FEED_SCHEMA + ", batch_id bigint").parquet(events_table) \
+            .where((F.col("batch_id") < batch_id) & F.col("event_time").between(
+                F.timestamp_micros(F.lit(first).cast("long")), F.timestamp_micros(F.lit(last).cast("long")))).select("event_id")
         fresh = fresh.join(seen, "event_id", "left_anti")
     fresh = fresh.persist()
     try:
