@@ -120,10 +120,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, file_ids: in
     listed.
     """
     ship_library(docs.sparkSession)
+    system, path = _file_system(folder)
+    system.create_dir(path, recursive=True)  # also an empty table has a folder
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = _file_system(folder)
-        system.create_dir(path, recursive=True)
         table, attempt = word_ids(tokenizer), uuid.uuid4().hex
         part, files, keys, texts, held = TaskContext.get().partitionId(), 0, [], [], 0
 
