@@ -81,7 +81,7 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tu
     return mix(np.concatenate(hashes)), np.searchsorted(np.concatenate(starts), offsets)
 
 
-def in_groups(batch: pa.RecordBatch, column: str, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def in_groups(batch: pa.RecordBatch, column: str, limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Slices of a batch with about ``limit`` bytes of text each, one row at least."""
     _, offsets = text_bytes(batch.column(column))
     begin = 0
