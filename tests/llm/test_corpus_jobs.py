@@ -227,3 +227,22 @@ def test_pipeline(spark, odd_folder, sf0001):
             docs = corpus_pipeline.staged(stage(spark, docs, folder), "stage")
             assert docs.columns == columns, name
     assert corpus_pipeline.run(spark, sf0001).count() > 0
+
+
+def test_losses_of_both_models(spark):
+    texts, target = ["abab abba", "", "baab é", "abab abba"], {0, 2}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    good = spark.createDataFrame([(i,) for i in target], "doc_id long")
+    out = loss_difference.loss_differences(rows, good, chunk_bytes=10).toPandas().set_index("doc_id")
+    padded = [b"\0\0\0" + t.encode() for t in texts]
+    for column, members in (("target_loss", target), ("background_loss", range(4))):
+        grams = Counter(padded[i][e - k:e] for i in members for e in range(4, len(padded[i]) + 1) for k in range(1, 5))
+        contexts = Counter((k, padded[i][e - k:e - 1]) for i in members for e in range(4, len(padded[i]) + 1) for k in range(1, 5))
+        for i, text in enumerate(padded):
+            loss = 0.0
+            for e in range(4, len(text) + 1):
+                chance = 1 / 256
+                for k in range(1, 5):
+                    chance = (grams[text[e - k:e]] + 4 * chance) / (contexts[k, text[e - k:e - 1]] + 4)
+                loss -= np.log(chance)
+            assert abs(out.loc[i, column] - loss / max(1, len(text) - 3)) < 1e-9
