@@ -23,8 +23,9 @@ from lossrank.functions.numbers import (
     parse_double_text,
 )
 
-# A comma splits fields only when an even number of double quotes follows it.
-FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it, read from the left: quoted runs may hold commas, and a
+# quote that is never closed runs to the end of the line.
+FIELD = r',((?:"[^"]*+"?+|[^",]++)*+)'
 
 # Types of the export columns; any column not named here is text.
 BIGINT_COLUMNS = ("ListingNumber", "Term", "LoanOriginalAmount", "LoanCurrentDaysDelinquent")
@@ -34,10 +35,14 @@ BOOLEAN_COLUMNS = ("IsBorrowerHomeowner",)
 
 
 def unquote(field: Column) -> Column:
-    """A field wrapped in double quotes loses them, and "" inside becomes "."""
-    body = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.rlike(r'^".*"$') & (F.length(field) >= 2), F.regexp_replace(body, '""', '"')) \
-        .otherwise(field)
+    """A field wrapped in double quotes loses them, and "" inside becomes ".
+
+    A field whose quote is never closed, as in a truncated line, loses the opening one.
+    """
+    is_open = F.length(F.regexp_replace(field, '[^"]', "")) % 2 == 1
+    body = F.when(is_open, F.substring(field, F.lit(2), F.length(field))) \
+        .when(field.endswith('"'), F.substring(field, F.lit(2), F.length(field) - 2))
+    return F.when(field.startswith('"') & body.isNotNull(), F.replace(body, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def header_names(lines: DataFrame) -> list[str]:
@@ -53,7 +58,7 @@ def header_names(lines: DataFrame) -> list[str]:
 def split_lines(lines: DataFrame) -> DataFrame:
     """Data lines (not line 1) with ``fields``: split, unquoted, missing tokens as NULL."""
     data = lines.where(F.col("line_no") != 1)
-    parts = F.split(F.col("line"), FIELD_SPLIT, -1)
+    parts = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(FIELD), 1)
     return data.withColumn("fields", F.transform(parts, lambda f: null_missing_tokens(unquote(f))))
 
 

@@ -20,8 +20,6 @@ def test_split_matches_python_csv(spark, sf001):
     got = {(r["file_name"], r["line_no"]): r["fields"] for r in split_lines(lines).collect()}
     for r in lines.where("line_no != 1").collect():
         expected = [None if f in MISSING_TOKENS else f for f in next(csv.reader([r["line"]]))]
-        if '"' in r["line"] and r["line"].count('"') % 2:
-            continue  # a truncated quoted field: only the field count matters there
         assert got[(r["file_name"], r["line_no"])] == expected, r["line"]
 
 
@@ -43,6 +41,16 @@ def test_odd_text_fields(spark):
     assert len(names) == 4 and len(parsed[4]) == 3
 
 
+def test_unclosed_quotes_run_to_the_end_of_the_line(spark):
+    # Lines made up for the test, most of them cut off inside a quoted field.
+    texts = ['a,b,"c,d', ',"",', '"a ""q, r', 'a,"b","c ""d"",e', '""""', '"x,y",z', ""]
+    lines = spark.createDataFrame([("f.csv", i + 2, t) for i, t in enumerate(texts)], "file_name string, line_no bigint, line string")
+    got = {r["line_no"]: r["fields"] for r in split_lines(lines).collect()}
+    for i, text in enumerate(texts):
+        expected = next(csv.reader([text]), []) or [""]
+        assert got[i + 2] == [None if f in MISSING_TOKENS else f for f in expected], text
+
+
 def test_ingest_quarantines_bad_lines(spark, sf001):
     out = tempfile.mkdtemp(prefix="ingest-")
     loans = csv_jobs.loan_csv_ingest(spark, sf001, out_dir=out)
