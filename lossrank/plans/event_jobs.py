@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossrank.config import DEFAULT, RankConfig
@@ -162,6 +162,32 @@ def _latest(where: str, name: str) -> str:
                                       event_id DESC) = 1)"""
 
 
+def outcome_reconciliation(spark: SparkSession, folder: str, cfg: RankConfig = DEFAULT) -> DataFrame:
+    """Final outcome and loss of every resolved loan in the loan book against the servicing feed.
+
+    ``verdict`` is ``absent`` (not in the book), ``unconfirmed`` (the feed has no
+    outcome), ``agrees``, ``differs`` or ``open`` (resolved in the feed only).
+    """
+    resolved = cfg.resolved_statuses
+
+    def latest(value: str, known: Column) -> Column:
+        return F.max(F.when(known, F.struct("event_time", "event_id", F.col(value).alias("value"))))["value"]
+
+    feed_side = _events(spark, folder).groupBy("ListingKey").agg(
+        latest("LoanStatus", F.col("LoanStatus").isin(*resolved)).alias("feed_status"),
+        latest("NetPrincipalLoss", F.col("NetPrincipalLoss").isNotNull()).alias("feed_loss"))
+    book = read_listings(spark, folder).groupBy("ListingKey").agg(
+        F.count("*").alias("book_rows"), F.max(cfg.loss_col).alias("book_loss"),
+        F.collect_set(F.when(F.col(cfg.status_col).isin(*resolved), F.col(cfg.status_col))).alias("outcomes"))
+    is_resolved = F.coalesce(F.size("outcomes") > 0, F.lit(False))
+    verdict = (F.when(F.col("book_rows").isNull(), "absent").when(F.col("feed_status").isNull(), "unconfirmed")
+               .when(F.array_contains("outcomes", F.col("feed_status")), "agrees").when(is_resolved, "differs").otherwise("open"))
+    return feed_side.join(book, "ListingKey", "full").where(F.col("feed_status").isNotNull() | is_resolved).select(
+        "ListingKey", verdict.alias("verdict"), "feed_status", F.coalesce("book_rows", F.lit(0)).cast("bigint").alias("book_rows"),
+        "feed_loss", "book_loss", (F.col("feed_loss") - F.col("book_loss")).alias("loss_gap"))
+
+
+
 LOAN_EVENTS_UPSERT_SQL = "WITH " + ",".join([
     _DEDUP, _latest("true", "l0"), _latest("LoanStatus IS NOT NULL", "l1"),
     _latest("PrincipalOutstanding IS NOT NULL", "l2"), _latest("DaysDelinquent IS NOT NULL", "l3"),
@@ -201,3 +227,20 @@ DAILY_EVENT_COUNTS_STREAM_SQL = "WITH " + _DEDUP + """
 SELECT CAST(timezone('UTC', event_time) AS DATE) AS day, event_type, count(*) AS events,
        coalesce(sum(PaymentAmount), 0.0) AS paid, coalesce(sum(NetPrincipalLoss), 0.0) AS loss
 FROM d WHERE received_at <= event_time + INTERVAL 7 DAY GROUP BY 1, 2"""
+
+OUTCOME_RECONCILIATION_SQL = """
+WITH final AS (SELECT * FROM loan_events WHERE LoanStatus IN ('Completed', 'Chargedoff', 'Defaulted')),
+outcome AS (SELECT ListingKey, LoanStatus AS feed_status FROM final
+  QUALIFY row_number() OVER (PARTITION BY ListingKey ORDER BY event_time DESC, event_id DESC, LoanStatus DESC) = 1),
+loss AS (SELECT ListingKey, NetPrincipalLoss AS feed_loss FROM loan_events WHERE NetPrincipalLoss IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ListingKey ORDER BY event_time DESC, event_id DESC, NetPrincipalLoss DESC) = 1),
+wanted AS (SELECT ListingKey FROM final
+  UNION SELECT ListingKey FROM listings WHERE LoanStatus IN ('Completed', 'Chargedoff', 'Defaulted'))
+SELECT w.ListingKey,
+  CASE WHEN count(l.ListingKey) = 0 THEN 'absent' WHEN any_value(feed_status) IS NULL THEN 'unconfirmed'
+    WHEN bool_or(l.LoanStatus = feed_status) THEN 'agrees'
+    WHEN bool_or(l.LoanStatus IN ('Completed', 'Chargedoff', 'Defaulted')) THEN 'differs' ELSE 'open' END AS verdict,
+  any_value(feed_status) AS feed_status, count(l.ListingKey) AS book_rows, any_value(feed_loss) AS feed_loss,
+  max(LP_NetPrincipalLoss) AS book_loss, any_value(feed_loss) - max(LP_NetPrincipalLoss) AS loss_gap
+FROM wanted w LEFT JOIN outcome o USING (ListingKey) LEFT JOIN loss USING (ListingKey) LEFT JOIN listings l USING (ListingKey)
+GROUP BY w.ListingKey"""

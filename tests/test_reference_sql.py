@@ -47,6 +47,7 @@ CASES = [
     (R.profile_shape, R.PROFILE_SHAPE_SQL),
     (R.label_field_coverage, R.LABEL_FIELD_COVERAGE_SQL),
     (E.loan_events_upsert, E.LOAN_EVENTS_UPSERT_SQL),
+    (E.outcome_reconciliation, E.OUTCOME_RECONCILIATION_SQL),
     (E.loan_state_as_of, E.LOAN_STATE_AS_OF_SQL),
     (E.loan_events_stream_ingest, E.LOAN_EVENTS_STREAM_INGEST_SQL),
     (E.loan_status_stream, E.LOAN_STATUS_STREAM_SQL),
