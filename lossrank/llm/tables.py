@@ -32,7 +32,7 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     path = fresh_dir(spark, label, parent=checkpoint_dir(spark))
     if _collecting:
         _collecting[-1].append(path)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
