@@ -28,36 +28,47 @@ def _events(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_loan_state(spark: SparkSession, events: DataFrame, state_dir: str) -> int:
     """Apply a batch of feed rows to the loan-state table under ``state_dir``.
 
-    Each version ``v<k>`` holds the de-duplicated event log (one row per
-    event_id, earliest copy) and per-loan partial state.  A new batch is merged
-    into the log, and only the loans it touches are recomputed from the log;
-    every other loan's state is carried over.  Re-applying a batch changes
-    nothing, and any order or cut of the feed gives the same state, even when
-    an earlier copy of an event arrives after a later one.  Returns the new
-    version.
+    Version ``v<k>`` holds what one batch changed: the events it added or replaced
+    by an earlier copy, and the recomputed state of the loans they touch.  Nothing
+    written before is written again, and a batch that changes nothing makes no
+    version.  Any order or cut of the feed gives the same state, also when copies
+    of an event name different loans.  Returns the latest version.
     """
     base = state_dir.rstrip("/")
     current = latest_version(spark, base)
+    version = 0 if current is None else current + 1
     batch = events.select(*EVENT_COLUMNS)
-    touched = batch.select("ListingKey").distinct()
     if current is None:
-        log = dedup_events(batch)
+        changed = dedup_events(batch)
+    else:
+        batch = batch.withColumn("is_new", F.lit(True))
+        logged = _versions(spark, base, current, "log").join(batch.select("event_id"), "event_id", "left_semi")
+        # Of equal copies the logged one wins, as false sorts before true.
+        changed = dedup_events(logged.withColumn("is_new", F.lit(False)).unionByName(batch)).where("is_new").drop("is_new")
+    changed.write.mode("overwrite").parquet(f"{base}/v{version}/log")
+    log = _versions(spark, base, version, "log")
+    if current is None:
         partials = state_partials(log)
-        version = 0
     else:
-        old_log = spark.read.parquet(f"{base}/v{current}/log")
-        old_partials = spark.read.parquet(f"{base}/v{current}/partials")
-        log = dedup_events(old_log.unionByName(batch))
-        recomputed = state_partials(log.join(touched, "ListingKey", "left_semi"))
-        partials = old_partials.join(touched, "ListingKey", "left_anti").unionByName(recomputed)
-        version = current + 1
-    log.write.mode("overwrite").parquet(f"{base}/v{version}/log")
-    partials.write.mode("overwrite").parquet(f"{base}/v{version}/partials")
+        changed = spark.read.parquet(f"{base}/v{version}/log")
+        if changed.isEmpty():
+            return current
+        touched = log.join(changed.select("event_id"), "event_id", "left_semi").select("ListingKey").distinct()
+        ids = log.join(touched, "ListingKey", "left_semi").select("event_id")
+        theirs = dedup_events(log.join(ids, "event_id", "left_semi"))
+        # A loan whose last event went to another loan keeps a row without state.
+        partials = touched.join(state_partials(theirs), "ListingKey", "left")
+    partials.withColumn("version", F.lit(version)).write.mode("overwrite").parquet(f"{base}/v{version}/partials")
     spark.createDataFrame([(version,)], "version int").coalesce(1).write.mode("overwrite") \
         .parquet(f"{base}/v{version}/_committed")
     return version
 
 
+def _versions(spark: SparkSession, base: str, last: int, table: str) -> DataFrame:
+    """Rows of one table from all versions up to ``last``."""
+    return spark.read.parquet(*[f"{base}/v{v}/{table}" for v in range(last + 1)])
+
+
 def latest_version(spark: SparkSession, base: str) -> int | None:
     """Highest committed state version under ``base``, or None."""
     jvm = spark.sparkContext._jvm
@@ -79,20 +90,17 @@ def read_loan_state(spark: SparkSession, state_dir: str) -> DataFrame:
     version = latest_version(spark, base)
     if version is None:
         raise ValueError(f"no loan state under {base}")
-    return finalize_state(spark.read.parquet(f"{base}/v{version}/partials"))
+    partials = _versions(spark, base, version, "partials")
+    state = F.struct(*[c for c in partials.columns if c not in ("ListingKey", "version")])
+    latest = partials.groupBy("ListingKey").agg(F.max_by(state, "version").alias("state"))
+    return finalize_state(latest.select("ListingKey", "state.*").where("n_events IS NOT NULL"))
 
 
 def loan_events_upsert(spark: SparkSession, folder: str, cfg: RankConfig = DEFAULT,
                        state_dir: str | None = None) -> DataFrame:
-    """Merge the feed into one current-state row per loan (orphan keys included).
-
-    The whole feed is applied, then applied again to show that re-running on
-    applied events changes nothing.
-    """
+    """Merge the feed into one current-state row per loan (orphan keys included)."""
     state_dir = state_dir or fresh_dir(spark, "loan_state")
-    events = _events(spark, folder)
-    upsert_loan_state(spark, events, state_dir)
-    upsert_loan_state(spark, events, state_dir)
+    upsert_loan_state(spark, _events(spark, folder), state_dir)
     return read_loan_state(spark, state_dir)
 
 
