@@ -31,7 +31,7 @@ from lossrank.llm.workers import ship_library
 
 WORDS = 5
 # Links need 100 * common shingles >= PERCENT * all shingles of the two texts.
-PERCENT = 85
+PERCENT = 80
 # A prime number of positions, so that each shingle's ranks are one step length around a circle.
 POSITIONS, BANDS, BAND_ROWS = 181, 30, 6
 # Shingles that one task compares at once.
@@ -253,11 +253,12 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (smallest ``doc_id``
     reachable over links) and ``kept`` (whether it is that document).  A missing
-    or blank text has no shingles and is linked with nothing.
+    or blank text has no shingles and is linked with nothing.  Two texts are linked
+    when they share at least 85% of their shingles.
     """
     docs = read_table(spark, folder, "documents").select("doc_id", text_or_empty().alias("text"))
     rows = staged(with_row(docs), "near-texts")
-    found = rows.drop("text").join(near_copies(rows), ROW)
+    found = rows.drop("text").join(near_copies(rows, percent=85), ROW)
     smallest = found.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return found.join(smallest, "component").select(
         "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))

@@ -110,10 +110,19 @@ def test_no_link_is_lost_between_blocks(spark):
     texts = [base] + [[f"{w}x{k}" if i % 60 == k % 60 else w for i, w in enumerate(base)] for k in range(60)]
     texts += [[f"other{k}{w}" for w in base] for k in range(5)]
     rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "__row long, text string")
-    out = near_dedup.near_copies(rows, block_shingles=3000).toPandas().set_index("__row")
+    out = near_dedup.near_copies(rows, percent=85, block_shingles=3000).toPandas().set_index("__row")
     assert out.component.to_dict() == _components({i: _shingles(" ".join(t)) for i, t in enumerate(texts)})
 
 
+def test_training_data_keeps_one_of_texts_four_fifths_alike(spark):
+    base = [f"w{i}" for i in range(105)]
+    near = [f"{w}x" if i in (30, 70) else w for i, w in enumerate(base)]  # 91 of 111 shingles are common: 0.82
+    far = [f"{w}y" if i in (20, 50, 80) else w for i, w in enumerate(base)]  # 86 of 116: 0.74
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate((base, near, far))], "doc_id long, text string")
+    docs = corpus_pipeline.keep_one_of_near_copies(spark, rows, "")
+    assert sorted(r["doc_id"] for r in docs.collect()) == [0, 2]
+
+
 def test_packed_pieces_cover_every_document(spark, sf0001, docs):
     out = packing.packed_documents(spark, sf0001).toPandas()
     encode = Tokenizer.from_file(tokenizer_path()).encode
