@@ -1,119 +1,186 @@
 """Scoring texts by the difference of two language models' losses.
 
 One model stands for the target (documents labelled good), one for the background
-(all documents).  Both are interpolated n-gram models of the same order over the
-same vocabulary, the 256 bytes, so no text has unknown tokens.  A document that the
-target model predicts better than the background model reads like the target.
+(all documents).  Both are interpolated models of runs of up to three words over one
+vocabulary, the words of all documents.  A document that the target model predicts
+better than the background model reads like the target.  A document's own words are
+taken out of both models before it is scored, or a target document would be
+predicted well just because the smaller model remembers it.
 
 The n-gram table grows with the corpus and is never sent whole to a machine.
-Documents are dealt into chunks of bounded size; each chunk asks the table for the
-n-grams that occur in it and is scored with that slice.
+Documents are dealt into chunks of bounded size.  Each chunk counts its n-grams and
+sends the sorted keys, cut into key ranges, to be added up over all chunks; the
+totals come back in the same order, so they need no keys.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossrank.llm.tables import read_table, staged, text_or_empty
-from lossrank.llm.words import in_groups, text_bytes
+from lossrank.llm.words import hash_words, in_groups, mix, text_bytes
 from lossrank.llm.workers import ship_library
 
-ORDER = 4
-# Weight of the next shorter context against counts.
-SMOOTHING = 4.0
+ORDER = 3
+# Share of the next shorter context in a word's chance.
+SHORTER = 0.5
+# Share of the chances that all words of the vocabulary and one unknown word have in equal parts.
+UNKNOWN = 0.1
 CHUNK_BYTES = 8 << 20
 
+_BEGIN = np.uint64(0x9E3779B97F4A7C15)
+_PARTS = "chunk long, range long, n long, keys binary, target binary, background binary"
+_TOTALS = "chunk long, range long, n long, target binary, background binary, words long, target_words long, all_words long"
+
+
+def text_grams(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the 1, 2 and 3 words that end at each word (one row per length), and where each text starts and the last ends.
+
+    A mark stands before the first word of each text.  Only keys of single words are odd.
+    """
+    hashes, first = hash_words(*text_bytes(batch.column("text")))
+    starts = first + np.arange(len(first))
+    words = np.insert(hashes, first[:-1], _BEGIN)
+    grams = np.empty((ORDER, len(words)), np.uint64)
+    grams[0] = words | np.uint64(1)
+    grams[0, starts[:-1]] = _BEGIN & ~np.uint64(1)
+    for k in range(1, ORDER):
+        before = np.zeros(len(words), np.uint64)
+        before[1:] = grams[k - 1, :-1]
+        before[starts[:-1]] = 0
+        grams[k] = mix(mix(before + np.uint64(k)) + words) & ~np.uint64(1)
+    return grams, starts
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Integers with their first bytes together, then their second bytes and so on, compressed."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
-def text_grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The n-gram that ends at each byte, first byte highest; zeros stand before a text."""
-    grams = data.astype(np.uint32)
-    for back in range(1, ORDER):
-        earlier = np.zeros(len(data), np.uint32)
-        earlier[back:] = data[:len(data) - back]
-        # The first bytes of a text do not see the text before it.
-        for shift in range(back):
-            first = offsets[:-1] + shift
-            earlier[first[first < offsets[1:]]] = 0
-        grams |= earlier << np.uint32(8 * back)
-    return grams
-
-
-def _count(texts: pa.Table, marks: pa.Table) -> pa.Table:
-    """N-grams of one chunk with their number in target texts and in all texts."""
-    wanted = np.asarray(marks.column("doc_id"))
-    found, counts = [np.zeros(0, np.uint32)], [np.zeros((0, 2), np.int64)]
+
+def _unpacked(data: bytes, n: int, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, n * size, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, n).T).view(kind).ravel()
+
+
+def _is_target(batch: pa.RecordBatch, wanted: np.ndarray) -> np.ndarray:
+    ids = batch.column("doc_id")
+    return np.isin(np.asarray(ids.fill_null(0)), wanted) & np.asarray(ids.is_valid().cast(pa.uint8())).astype(bool)
+
+
+def _read(texts: pa.Table) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     for whole in texts.to_batches():
         for batch in in_groups(whole, "text"):
-            data, offsets = text_bytes(batch.column("text"))
-            grams, places = np.unique(text_grams(data, offsets), return_inverse=True)
-            target = np.isin(np.asarray(batch.column("doc_id").fill_null(0)), wanted) & np.asarray(
-                batch.column("doc_id").is_valid().cast(pa.uint8())).astype(bool)
-            chosen = np.bincount(places, np.repeat(target, np.diff(offsets)), len(grams)).astype(np.int64)
-            found.append(grams)
-            counts.append(np.stack([chosen, np.bincount(places, minlength=len(grams))], 1))
-    grams, places = np.unique(np.concatenate(found), return_inverse=True)
-    totals = np.zeros((len(grams), 2), np.int64)
-    np.add.at(totals, places, np.concatenate(counts))
-    chunk = texts.column("chunk")[0].as_py() if texts.num_rows else 0
-    return pa.table({"chunk": pa.array(np.full(len(grams), chunk), pa.int64()), "gram": pa.array(grams, pa.int64()),
-                     "target": totals[:, 0], "background": totals[:, 1]})
-
-
-def gram_losses(counts: DataFrame) -> DataFrame:
-    """``gram``, ``target_loss`` and ``background_loss`` from counts of n-grams.
-
-    The chance of a byte after a context mixes its share there with its chance after
-    the next shorter context, down to one in 256.
+            yield batch, *text_grams(batch)
+
+
+def _count(ranges: int):
+    """N-grams of one chunk with their number in target texts and in all texts, one row per key range."""
+    def count(texts: pa.Table, marks: pa.Table) -> pa.Table:
+        wanted = np.asarray(marks.column("doc_id"))
+        grams, target = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+        for batch, found, starts in _read(texts):
+            grams.append(found.ravel())
+            target.append(found[:, np.repeat(_is_target(batch, wanted), np.diff(starts))].ravel())
+        keys, background = np.unique(np.concatenate(grams), return_counts=True)
+        chosen, counts = np.unique(np.concatenate(target), return_counts=True)
+        in_target = np.zeros(len(keys), np.int64)
+        in_target[np.searchsorted(keys, chosen)] = counts
+        width = (1 << 64) // ranges
+        cuts = np.searchsorted(keys, np.array([i * width for i in range(ranges)], np.uint64)).tolist() + [len(keys)]
+        parts = [(i, a, b) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+        chunk = texts.column("chunk")[0].as_py() if texts.num_rows else 0
+        return pa.table({
+            "chunk": pa.array([chunk] * len(parts), pa.int64()), "range": pa.array([i for i, _, _ in parts], pa.int64()),
+            "n": pa.array([b - a for _, a, b in parts], pa.int64()),
+            # Neighbours lie close together, so their distances take fewer bytes.
+            "keys": pa.array([_packed(np.diff(keys[a:b], prepend=np.uint64(0))) for _, a, b in parts], pa.binary()),
+            "target": pa.array([_packed(in_target[a:b]) for _, a, b in parts], pa.binary()),
+            "background": pa.array([_packed(background[a:b]) for _, a, b in parts], pa.binary())})
+    return count
+
+
+def _add_up(parts: pa.Table) -> pa.Table:
+    """The counts of one key range over all chunks, given back to each chunk in the order of its keys.
+
+    The first row also has the number of different words and of all words.
     """
-    shorter = None
-    for order in range(1, ORDER + 1):
-        level = counts.groupBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * order) - 1)).alias("gram")).agg(
-            F.sum("target").alias("target"), F.sum("background").alias("background"))
-        context = Window.partitionBy(F.shiftright("gram", 8))  # 256 rows at most
-        level = level.withColumns({f"all_{c}": F.sum(c).over(context) for c in ("target", "background")})
-        if shorter is not None:
-            level = level.withColumn("ending", F.col("gram").bitwiseAND(F.lit((1 << 8 * (order - 1)) - 1))).join(shorter, "ending")
-
-        def chance(side: str) -> Column:
-            before = F.lit(1 / 256) if order == 1 else F.col(f"p_{side}")
-            return ((F.col(side) + SMOOTHING * before) / (F.col(f"all_{side}") + SMOOTHING)).alias(f"p_{side}")
-
-        shorter = level.select(F.col("gram").alias("ending"), chance("target"), chance("background"))
-    return shorter.select(F.col("ending").alias("gram"), (-F.log("p_target")).alias("target_loss"),
-                          (-F.log("p_background")).alias("background_loss"))
-
-
-def _score(texts: pa.Table, losses: pa.Table) -> pa.Table:
-    known = np.asarray(losses.column("gram")).astype(np.uint32)
-    order = np.argsort(known)
-    known = known[order]
-    sides = [np.asarray(losses.column(c))[order] for c in ("target_loss", "background_loss")]
-    out = []
-    for whole in texts.to_batches():
-        for batch in in_groups(whole, "text", 2 << 20):
-            data, offsets = text_bytes(batch.column("text"))
-            places = np.searchsorted(known, text_grams(data, offsets))
-            lengths = np.diff(offsets)
+    rows = parts.to_pylist()
+    keys = [np.cumsum(_unpacked(r["keys"], r["n"], np.uint64), dtype=np.uint64) for r in rows]
+    known, places = np.unique(np.concatenate(keys), return_inverse=True)
+    cuts = np.cumsum([r["n"] for r in rows])[:-1]
+    words = (known & np.uint64(1)).astype(bool)
+    out = {name: parts.column(name) for name in ("chunk", "range", "n")}
+    sums = {"words": int(words.sum())}
+    for side, name in (("target", "target_words"), ("background", "all_words")):
+        counts = np.concatenate([_unpacked(r[side], r["n"], np.int64) for r in rows])
+        totals = np.bincount(places, counts, len(known)).astype(np.int64)
+        out[side] = pa.array([_packed(t) for t in np.split(totals[places], cuts)], pa.binary())
+        sums[name] = int(totals[words].sum())
+    return pa.table(out | {k: pa.array([v] + [0] * (len(rows) - 1), pa.int64()) for k, v in sums.items()})
+
+
+def word_losses(grams: np.ndarray, contexts: np.ndarray, words: np.ndarray, vocabulary: int) -> np.ndarray:
+    """Loss of each word from the counts of the n-grams that end there and of their contexts.
+
+    The chance of a word after a context mixes its share there with its chance after
+    the next shorter context.  A context that was never seen leaves it to the shorter one.
+    """
+    chance = np.full(grams.shape[1], 1 / (vocabulary + 1))
+    for k in range(ORDER):
+        seen = words if k == 0 else contexts[k - 1]
+        rest = UNKNOWN if k == 0 else SHORTER
+        chance = np.where(seen > 0, (1 - rest) * grams[k] / np.maximum(seen, 1) + rest * chance, chance)
+    return -np.log(chance)
+
+
+def _score(vocabulary: int, all_words: dict[str, int]):
+    def score(texts: pa.Table, totals: pa.Table) -> pa.Table:
+        wanted = np.asarray(totals.column("doc_id").drop_null())
+        rows = sorted(totals.filter(totals.column("n").is_valid()).to_pylist(), key=lambda r: r["range"])
+        sides = {s: np.concatenate([np.zeros(0, np.int64)] + [_unpacked(r[s], r["n"], np.int64) for r in rows])
+                 for s in all_words}
+        keys = np.unique(np.concatenate([np.zeros(0, np.uint64)] + [g.ravel() for _, g, _ in _read(texts)]))
+        out = []
+        for batch, grams, starts in _read(texts):
+            lengths = np.diff(starts)
+            text = np.repeat(np.arange(len(lengths)), lengths)
+            here, places = np.unique(grams, return_inverse=True)
+            places = places.reshape(grams.shape)
+            # How often each n-gram occurs in its own text.
+            _, pair, times = np.unique(places * len(lengths) + text, return_inverse=True, return_counts=True)
+            own = times[pair].reshape(grams.shape)
+            at = np.searchsorted(keys, here)[places]
+            word = np.ones(len(text), bool)
+            word[starts[:-1]] = False
+            ends = np.flatnonzero(word)
             means = []
-            for side in sides:
-                total = np.concatenate([[0], np.cumsum(side[places])]) if len(places) else np.zeros(1)
-                means.append((total[offsets[1:]] - total[offsets[:-1]]) / np.maximum(lengths, 1))
+            for side, size in all_words.items():
+                member = _is_target(batch, wanted) if side == "target" else np.ones(len(lengths), bool)
+                others = sides[side][at] - own * member[text]
+                left = size - (lengths - 1) * member
+                losses = word_losses(others[:, ends], others[:, ends - 1], left[text[ends]], vocabulary)
+                means.append(np.bincount(text[ends], losses, len(lengths)) / np.maximum(lengths - 1, 1))
             out.append(pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(lengths, pa.int64()), *(pa.array(m) for m in means)],
+                [batch.column("doc_id"), pa.array(lengths - 1, pa.int64()), *(pa.array(m) for m in means)],
                 names=["doc_id", "n_tokens", "target_loss", "background_loss"]))
-    schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("target_loss", pa.float64()),
-                        ("background_loss", pa.float64())])
-    return pa.Table.from_batches(out, schema)
+        schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("target_loss", pa.float64()),
+                            ("background_loss", pa.float64())])
+        return pa.Table.from_batches(out, schema)
+    return score
 
 
 def loss_differences(docs: DataFrame, target: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """Mean loss per byte of every ``doc_id``, ``text`` under the two models, and their difference.
+    """Mean loss per word of every ``doc_id``, ``text`` under the two models, and their difference.
 
-    ``target`` lists the ``doc_id`` of the target documents.  An empty text has no
-    bytes and losses of 0.
+    ``target`` lists the ``doc_id`` of the target documents.  A text without words has
+    losses of 0.
     """
     ship_library(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
@@ -124,19 +191,20 @@ def loss_differences(docs: DataFrame, target: DataFrame, chunk_bytes: int = CHUN
     texts = texts.withColumn("chunk", F.pmod(spread, F.lit(chunks)))
     marks = target.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().where("doc_id IS NOT NULL")
     marks = marks.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)))
-    gathered = staged(texts.groupBy("chunk").cogroup(marks.groupBy("chunk")).applyInArrow(
-        _count, "chunk long, gram long, target long, background long"), "chunk-grams")
-    losses = staged(gram_losses(gathered), "gram-losses")
-    slices = gathered.select("chunk", "gram").join(losses, "gram")
+    counted = texts.groupBy("chunk").cogroup(marks.groupBy("chunk")).applyInArrow(_count(chunks), _PARTS)
+    totals = staged(counted.groupBy("range").applyInArrow(_add_up, _TOTALS), "gram-totals")
+    sums = totals.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("words", "target_words", "all_words"))).first()
+    slices = totals.drop("words", "target_words", "all_words").unionByName(marks, allowMissingColumns=True)
     scored = texts.groupBy("chunk").cogroup(slices.groupBy("chunk")).applyInArrow(
-        _score, "doc_id long, n_tokens long, target_loss double, background_loss double")
+        _score(sums[0], {"target": sums[1], "background": sums[2]}),
+        "doc_id long, n_tokens long, target_loss double, background_loss double")
     return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))
 
 
 def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """How much more every document reads like well-rated text than like the whole corpus.
 
-    Returns ``doc_id``, ``n_tokens`` (bytes), ``target_loss``, ``background_loss`` and
+    Returns ``doc_id``, ``n_tokens`` (words), ``target_loss``, ``background_loss`` and
     ``difference``; the lower, the more like the documents labelled good.
     """
     good = read_table(spark, folder, "labels").where("quality = 1")

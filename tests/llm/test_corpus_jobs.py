@@ -239,19 +239,33 @@ def test_pipeline(spark, odd_folder, sf0001):
 
 
 def test_losses_of_both_models(spark):
-    texts, target = ["abab abba", "", "baab é", "abab abba"], {0, 2}
+    texts = ["the cat sat on the cat", "", "a cat sat on é", "the cat sat on the cat", "on the mat the cat sat", "dog"]
+    target = {0, 2, 4}
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     good = spark.createDataFrame([(i,) for i in target], "doc_id long")
-    out = loss_difference.loss_differences(rows, good, chunk_bytes=10).toPandas().set_index("doc_id")
-    padded = [b"\0\0\0" + t.encode() for t in texts]
-    for column, members in (("target_loss", target), ("background_loss", range(4))):
-        grams = Counter(padded[i][e - k:e] for i in members for e in range(4, len(padded[i]) + 1) for k in range(1, 5))
-        contexts = Counter((k, padded[i][e - k:e - 1]) for i in members for e in range(4, len(padded[i]) + 1) for k in range(1, 5))
+    out = loss_difference.loss_differences(rows, good, chunk_bytes=20).toPandas().set_index("doc_id")
+    padded = [[None, None, "<begin>", *t.split()] for t in texts]
+    vocabulary = len({w for t in texts for w in t.split()})
+    for column, members in (("target_loss", target), ("background_loss", range(len(texts)))):
         for i, text in enumerate(padded):
-            loss = 0.0
+            # The models know all texts but the one that is scored.
+            others = [padded[m] for m in members if m != i]
+            grams = Counter(tuple(t[e - k:e]) for t in others for e in range(3, len(t) + 1) for k in (1, 2, 3))
+            words, loss = sum(len(t) - 3 for t in others), 0.0
             for e in range(4, len(text) + 1):
-                chance = 1 / 256
-                for k in range(1, 5):
-                    chance = (grams[text[e - k:e]] + 4 * chance) / (contexts[k, text[e - k:e - 1]] + 4)
+                chance = 0.9 * grams[text[e - 1],] / words + 0.1 / (vocabulary + 1)
+                for k in (2, 3):
+                    seen = grams[tuple(text[e - k:e - 1])]
+                    chance = 0.5 * grams[tuple(text[e - k:e])] / seen + 0.5 * chance if seen else chance
                 loss -= np.log(chance)
             assert abs(out.loc[i, column] - loss / max(1, len(text) - 3)) < 1e-9
+    assert out.n_tokens.to_dict() == {i: len(t.split()) for i, t in enumerate(texts)}
+
+
+def test_word_order_counts_in_likeness(spark):
+    # Both kinds of text have the same words, in another order.
+    texts = ["red fox and old dog ran home"] * 4 + ["home ran dog old and fox red"] * 4
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = loss_difference.loss_differences(rows, spark.createDataFrame([(0,), (1,)], "doc_id long"))
+    difference = {r["doc_id"]: r["difference"] for r in out.collect()}
+    assert max(difference[i] for i in range(4)) < min(difference[i] for i in range(4, 8))
