@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossrank.llm.components import connected_components
@@ -101,36 +101,13 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=[ROW, "n_shingles", "print_a", "print_b", "bands"])
 
 
-def _possible(classes: DataFrame) -> tuple[int, np.ndarray]:
-    """A bit map of the hashed row ids of ``classes``, and its number of bits.
-
-    It has about 16 bits per row, and 2**30 (128 MB) at most; fuller maps only let
-    more rows pass.
-    """
-    bits = 1 << min(30, max(16, (16 * classes.count()).bit_length()))
-    place = _place(F.col("class"), bits)
-    words = (classes.select(F.floor(place / 32).alias("word"), (place % 32).cast("int").alias("bit"))
-             .groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toPandas())
-    table = np.zeros(bits // 32, np.uint32)
-    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    return bits, table
-
-
-def _place(row: Column, bits: int) -> Column:
-    return F.pmod(F.xxhash64(row), F.lit(bits))
-
-
-def _sets_of(table: np.ndarray):
-    """Shingle sets of the rows whose bit is set."""
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            place = np.asarray(whole.column("place"))
-            chosen = whole.filter(pa.array((table[place >> 5] >> (place & 31).astype(np.uint32) & 1).astype(bool)))
-            for batch in in_groups(chosen, "text"):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("class"), pa.array([s.tobytes() for s in shingle_sets(batch, "text")], pa.binary())],
-                    names=["class", "shingles"])
-    return sets
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        for batch in in_groups(whole, "text"):
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("class"), batch.column("candidate"),
+                 pa.array([s.tobytes() for s in shingle_sets(batch, "text")], pa.binary())],
+                names=["class", "candidate", "shingles"])
 
 
 def confirmed_links(sets: list[np.ndarray], percent: int = PERCENT, pivots: list[int] | None = None,
@@ -239,10 +216,9 @@ def near_copies(rows: DataFrame, percent: int = PERCENT, block_shingles: int = B
     shared = banded.groupBy("band").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
     candidates = staged(connected_components(banded.join(shared, "band").select("a", "b"))
                         .select(F.col("node").alias("class"), F.col("component").alias("candidate")), "candidates")
-    # The texts stay where they are: a bit map picks the candidates, and only their sets are shuffled.
-    bits, table = _possible(candidates)
-    sets = (rows.select(F.col(ROW).alias("class"), "text", _place(F.col(ROW), bits).alias("place"))
-            .mapInArrow(_sets_of(table), "class long, shingles binary").join(candidates, "class"))
+    # The list of candidates grows with the table, so it is never broadcast.
+    sets = (rows.select(F.col(ROW).alias("class"), "text").join(candidates.hint("merge"), "class")
+            .select("class", "candidate", "text").mapInArrow(_sets, "class long, candidate long, shingles binary"))
     linked = connected_components(_confirm(sets, percent, block_shingles))
     return (members.join(linked.withColumnRenamed("node", "class"), "class", "left")
             .select(ROW, "n_shingles", F.coalesce("component", "class").alias("component")))

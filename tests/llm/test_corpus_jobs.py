@@ -104,6 +104,15 @@ def test_near_duplicates(spark, sf0001, docs):
     assert out.n_shingles.to_dict() == {k: len(s) for k, s in sets.items()}
 
 
+def test_candidates_stay_in_tables(spark, sf0001, monkeypatch):
+    def collected(self):
+        raise AssertionError("a table of documents was collected")
+
+    rows = near_dedup.staged(near_dedup.with_row(spark.read.parquet(f"{sf0001}/documents.parquet")), "near-texts")
+    monkeypatch.setattr(type(rows), "toPandas", collected)
+    assert near_dedup.near_copies(rows).count() == rows.count()
+
+
 def test_no_link_is_lost_between_blocks(spark):
     # Copies that are each near the first text, but mostly not near each other, cut into many blocks.
     base = [f"w{i}" for i in range(300)]
