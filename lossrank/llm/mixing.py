@@ -3,7 +3,8 @@
 Every source's documents are dealt into blocks of about equal word counts.  A
 source's target decides how many whole passes over its blocks the mix takes and
 which blocks, in a permuted order, a last partial pass adds; the block at the
-cut is taken document by document and one closing document fills what is left.
+cut is taken document by document.  Then all documents that still fit are added,
+and one closing document fills what is left.
 
 The drawn blocks are then split among the output shards by a tree.  At each node
 the draws are put in random order and the first part goes left, which samples
@@ -14,6 +15,8 @@ Inside a shard, documents are read in the order of a random key.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +27,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 BLOCKS = 8192
 MAX_PASSES = 3
 SHARDS = 16
+# Documents of a source that are tried at once for what is left after the cut.
+TRIED = 512
 
 
 def word_count(text: Column) -> Column:
@@ -92,6 +97,9 @@ def draw_blocks(rows: DataFrame, sources: DataFrame, blocks: int = BLOCKS, seed:
               .withColumn("extra", (F.col("sum") <= F.col("gap")).cast("int")))
     chosen = staged(marked.where("part <> 1").withColumn("extra", (F.col("part") == 2).cast("int"))
                     .drop("gap").unionByName(at_cut.drop("gap", "sum")), "chosen-documents")
+    fitting = _fitting_documents(chosen)
+    chosen = staged(chosen.join(fitting, ROW, "left").withColumn("extra", F.col("extra") + F.coalesce("fits", F.lit(0)))
+                    .drop("fits"), "filled-documents")
     closing = _closing_documents(chosen)
     final = (chosen.join(closing, ROW, "left")
              .withColumn("passes", F.col("whole") + F.col("extra") + F.coalesce("closes", F.lit(0)))
@@ -102,10 +110,39 @@ def draw_blocks(rows: DataFrame, sources: DataFrame, blocks: int = BLOCKS, seed:
     return final, draws
 
 
+def _shortfall(chosen: DataFrame) -> DataFrame:
+    """Words that each source (``__of``) still lacks."""
+    return (chosen.groupBy("source", "rest").agg(F.sum(F.col("size") * F.col("extra")).alias("words"))
+            .select(F.col("source").alias("__of"), (F.col("rest") - F.col("words")).alias("short")))
+
+
+def _fitting_documents(chosen: DataFrame, tried: int = TRIED) -> DataFrame:
+    """Untaken documents that fit into what their source lacks, each added in the order of the keys."""
+    left = chosen.where("extra = 0 AND size > 0").select("source", "size", F.struct("key", ROW).alias("at"))
+    state = _shortfall(chosen).withColumn("last", F.lit(None).cast(left.schema["at"].dataType))
+    found = []
+    while True:
+        # What was passed over did not fit, and the gap only shrinks, so the search goes on behind it.
+        fits = (left.join(state, F.col("source").eqNullSafe(F.col("__of")))
+                .where((F.col("size") <= F.col("short")) & (F.col("last").isNull() | (F.col("at") > F.col("last")))))
+        first = fits.withColumn("n", F.row_number().over(Window.partitionBy("source").orderBy("at"))).where(F.col("n") <= tried)
+        start = F.struct(F.col("short").alias("short"), F.array().cast("array<bigint>").alias("rows"))
+        added = F.aggregate("docs", start, lambda so_far, doc: F.when(
+            doc["size"] <= so_far["short"],
+            F.struct((so_far["short"] - doc["size"]).alias("short"),
+                     F.concat(so_far["rows"], F.array(doc["at"][ROW])).alias("rows"))).otherwise(so_far))
+        step = staged(first.groupBy("source", "short").agg(F.array_sort(F.collect_list(F.struct("at", "size"))).alias("docs"))
+                      .select(F.col("source").alias("__of"), added.alias("added"), F.element_at("docs", -1)["at"].alias("last"))
+                      .select("__of", "added.short", "last", "added.rows"), "fitting-documents")
+        found.append(step.select(F.explode("rows").alias(ROW), F.lit(1).alias("fits")))
+        if step.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        state = step.drop("rows")
+
+
 def _closing_documents(chosen: DataFrame) -> DataFrame:
     """Per source, the untaken document that brings the taken words nearest to the target."""
-    short = (chosen.groupBy("source", "rest").agg(F.sum(F.col("size") * F.col("extra")).alias("words"))
-             .select(F.col("source").alias("__of"), (F.col("rest") - F.col("words")).alias("short")))
+    short = _shortfall(chosen)
     left = chosen.where("extra = 0 AND size > 0")
     off = F.abs(F.col("size") - F.col("short"))
     return (left.join(short, F.col("source").eqNullSafe(F.col("__of"))).where(off < F.col("short"))

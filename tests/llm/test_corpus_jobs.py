@@ -180,6 +180,14 @@ def test_mix_meets_its_targets(spark, sf0001):
     assert out.set_index("doc_id").taken.to_dict() == again.set_index("doc_id").taken.to_dict()
 
 
+def test_no_document_that_fits_is_left_out_of_the_mix(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(mixing._fitting_documents, "__defaults__", (3,))  # several steps per source
+    out = mixing.source_mix(spark, sf0001).toPandas()
+    for (source_size, target), docs in out[out["size"] > 0].groupby(["source_size", "target"]):
+        left_out = docs[docs.taken == docs["size"] * (target // source_size)]
+        assert (left_out["size"] > target - docs.taken.sum()).all()
+
+
 def test_capped_targets_are_shared_again(spark):
     rows = spark.createDataFrame([("a", 10, 3.0), ("b", 500, 1.0), ("c", 490, 1.0)], "source string, source_size long, weight double")
     target = {r["source"]: r["target"] for r in mixing.mix_targets(rows).collect()}
