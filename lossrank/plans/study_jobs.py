@@ -31,12 +31,13 @@ VALUES_PER_TASK = 200_000
 
 
 def rank_csv_files(spark: SparkSession, path: str, encoding: str = "UTF-8", cfg: RankConfig = DEFAULT,
-                   out_dir: str | None = None) -> DataFrame:
+                   out_dir: str | None = None, line_breaks: bool = True) -> DataFrame:
     """The default ranking run on a loan book in CSV files; returns the top-K accounts.
 
+    Large files are read faster without ``line_breaks``, if no quoted text holds any.
     The model, its LGD and ``top_<k>_ranked_accounts.csv`` are written to ``out_dir``.
     """
-    run = run_expected_loss(read_csv_listings(spark, path, encoding), cfg,
+    run = run_expected_loss(read_csv_listings(spark, path, encoding, line_breaks), cfg,
                             out_dir=out_dir or fresh_dir(spark, "csv_file_ranking"))
     return metrics.top_k(run.scored, cfg.k, cfg.key_col).select(
         F.col("rank").cast("bigint").alias("rank"), "ListingNumber", "ListingKey", "LoanStatus", "pd_pred", "lgd_pred",

@@ -36,14 +36,14 @@ def _typed(name: str) -> Column:
     return text
 
 
-def read_csv_listings(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+def read_csv_listings(spark: SparkSession, path: str, encoding: str = "UTF-8", line_breaks: bool = True) -> DataFrame:
     """The loan book in the CSV files under ``path``, which share one header.
 
     Fields that are a missing-value token become NULL, quoted or not; all other
     text stays as it is, with its outer blanks, backslashes and line breaks.
-    Because quoted text may hold line breaks, a file is read by one task: hand
-    large books over in many files.
+    Where quoted text may hold line breaks, a file is read by one task.  Without
+    ``line_breaks`` every line is a row, and large files are split among tasks.
     """
-    text = spark.read.csv(path, header=True, encoding=encoding, quote='"', escape='"', multiLine=True,
+    text = spark.read.csv(path, header=True, encoding=encoding, quote='"', escape='"', multiLine=line_breaks,
                           ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     return text.select(*[_typed(c).alias(c) for c in text.columns])

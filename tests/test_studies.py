@@ -37,6 +37,20 @@ def test_csv_text_stays_as_it_is(spark, encoding):
     assert [tuple(r) for r in rows] == [(None if t == "NA" else t, i, None) for i, t in enumerate(texts)]
 
 
+def test_one_csv_file_is_split_among_tasks(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="large-"), "book.csv")
+    with open(path, "w") as out:
+        out.write("Occupation,Term\n" + "".join(f'"job, ""{i}""",{i}\n' for i in range(5000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = read_csv_listings(spark, path, line_breaks=False)
+        assert rows.rdd.getNumPartitions() > 1
+        assert sorted((r["Term"], r["Occupation"]) for r in rows.collect()) == [(i, f'job, "{i}"') for i in range(5000)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_drift_matches_a_plain_computation(spark, monkeypatch):
     monkeypatch.setattr(study_jobs, "VALUES_PER_TASK", 2)
     left = [(1.0, "a", None), (1.0, "b", None), (2.5, None, None), (None, "a", None), (7.0, "A", None)]
