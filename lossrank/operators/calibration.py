@@ -1,73 +1,40 @@
 """Isotonic calibration of the PD model over three stratified folds.
 
-Per fold f: a logistic model is fitted on the other folds (regParam = 1 / its
-own row count), and an isotonic map from its margin to the default rate is
-fitted on fold f.  PD is the mean of the three calibrated outputs; there is no
-final refit.  Preprocessing is learned once on all train rows.  The result is
-one MLlib PipelineModel, so it saves, loads and scores like the plain model.
+Per fold f: a logistic model is fitted on the other folds, and an isotonic map
+from its margin to the default rate is fitted on fold f.  PD is the mean of the
+three calibrated outputs; there is no final refit.  Preprocessing is learned once
+on all train rows, and the fits share their passes over them.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from lossrank.config import DEFAULT, RankConfig
 from lossrank.operators.features import FeatureSpec
-from lossrank.operators.model import PDModel, build_preprocessing, class_counts, fit_logistic
+from lossrank.operators.logistic import Fit
+from lossrank.operators.model import PDModel, fit_models
 
 
-def fit_isotonic(df: DataFrame, score_col: str, label_col: str = "y_pd", feature_index: int = 0):
-    """Non-decreasing least-squares map from a score to the label; equal scores
-    are pooled, values in between are interpolated and the ends are clamped.
+def fit_isotonic(df: DataFrame, score_col: str, label_col: str = "y_pd"):
+    """Non-decreasing least-squares map from a score to the label; values between scores
+    are interpolated and the ends are clamped.
 
     Equal scores are pooled before MLlib sees them, as one row with their mean label and count."""
-    score = F.col(score_col)
-    if not isinstance(df.schema[score_col].dataType, DoubleType):
-        score = vector_to_array(score)[feature_index]
-    pooled = df.groupBy(score.alias(score_col)).agg(F.avg(F.col(label_col).cast("double")).alias("_label"),
-                                                    F.count("*").cast("double").alias("_weight"))
-    iso = IsotonicRegression(featuresCol=score_col, labelCol="_label", isotonic=True, featureIndex=feature_index,
-                             weightCol="_weight")
-    return iso.fit(pooled)
+    pooled = df.groupBy(F.col(score_col).alias(score_col)).agg(F.avg(F.col(label_col).cast("double")).alias("_label"),
+                                                               F.count("*").cast("double").alias("_weight"))
+    return IsotonicRegression(featuresCol=score_col, labelCol="_label", isotonic=True, weightCol="_weight").fit(pooled)
 
 
 def fit_calibrated(train_folds: DataFrame, spec: FeatureSpec, cfg: RankConfig = DEFAULT) -> PDModel:
     """Fit the calibrated PD model on train rows carrying a ``fold`` column."""
-    counts = class_counts(train_folds)
-    if len([c for c, m in counts.items() if m > 0]) < 2:
-        raise ValueError("the train set holds one class only")
-    pre = build_preprocessing(spec, train_folds)
-    assembled = pre.transform(train_folds).select("features", "y_pd", "fold").cache()
-    stages = list(pre.stages)
-
-    def fit_fold(f: int):
-        # Each fold is an independent Spark job; running them from separate
-        # driver threads keeps the executors busy between small iterations.
-        fit_rows = assembled.where(F.col("fold") != f)
-        lr_model = fit_logistic(fit_rows, fit_rows.count(), cfg)
-        lr_model.setRawPredictionCol(f"_raw{f}").setProbabilityCol(f"_prob{f}").setPredictionCol(f"_pred{f}")
-        held = lr_model.transform(assembled.where(F.col("fold") == f))
-        iso_model = fit_isotonic(held, f"_raw{f}", feature_index=1)
-        iso_model.setFeaturesCol(f"_raw{f}").setPredictionCol(f"_cal{f}")
-        return lr_model, iso_model
-
-    try:
-        with ThreadPoolExecutor(max_workers=cfg.calibration_folds) as pool:
-            fitted = list(pool.map(fit_fold, range(cfg.calibration_folds)))
-    finally:
-        assembled.unpersist()
-    outputs = []
-    for f, (lr_model, iso_model) in enumerate(fitted):
-        stages += [lr_model, iso_model]
-        outputs.append(f"_cal{f}")
-    mean = " + ".join(outputs)
-    stages.append(SQLTransformer(statement=f"SELECT *, ({mean}) / {len(outputs)} AS _pd FROM __THIS__"))
-    return PDModel(spec, PipelineModel(stages=stages), kind="calibrated")
+    folds = range(cfg.calibration_folds)
+    model = fit_models(train_folds, spec, [Fit(held_out=f) for f in folds])
+    held = model.with_margins(train_folds).select("fold", "y_pd", F.get("_margins", F.col("fold")).alias("margin")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    model.maps = [fit_isotonic(held.where(F.col("fold") == f), "margin") for f in folds]
+    held.unpersist()
+    return model

@@ -1,22 +1,24 @@
 """Feature preparation learned on the train side: roles, fills, vocabularies, layout.
 
 All statistics come from train rows and are reused unchanged when scoring.
-Medians are exact order statistics (histogram refinement); modes and
-vocabularies come from one grouped count per (column, value), aggregated
+Modes and vocabularies come from one grouped count per (column, value), aggregated
 map-side, so no column's values are ever gathered into one task.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Iterable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lossrank.config import DEFAULT, RankConfig
-from lossrank.functions.columns import col_of
-from lossrank.operators.ordering import kth_values, row_ranks
+from lossrank.functions.columns import col_of, nan_to_null
+from lossrank.operators.medians import exact_medians
+from lossrank.operators.ordering import row_ranks
+from lossrank.session import stored
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
                  T.DecimalType, T.BooleanType)
@@ -44,40 +46,30 @@ def feature_roles(schema: T.StructType, cfg: RankConfig = DEFAULT) -> list[tuple
 
 @dataclass
 class FeatureSpec:
-    """Fill values, vocabularies and the vector layout learned from train rows."""
+    """Fill values and the vector layout learned from train rows.
+
+    Numbers come first, then each text feature's categories.  The categories
+    themselves stay in a stored table: ``slots`` has their column ``name``,
+    ``value`` and ``index`` in the layout.
+    """
 
     numeric: list[str]
-    categorical: list[str]
     medians: dict[str, float]
-    modes: dict[str, str]
-    vocabulary: dict[str, list[str]] = field(default_factory=dict)
-
-    def layout(self) -> list[tuple[int, str, str | None]]:
-        """(index, column, category) per slot: numeric first, then one-hot slots."""
-        rows = [(i, c, None) for i, c in enumerate(self.numeric)]
-        for c in self.categorical:
-            for cat in self.vocabulary[c]:
-                rows.append((len(rows), c, cat))
-        return rows
-
-    @property
-    def size(self) -> int:
-        return len(self.numeric) + sum(len(v) for v in self.vocabulary.values())
+    categorical: list[str]
+    first: dict[str, int]  # index of a text feature's first category
+    fill: dict[str, int]  # index of the category that stands in for NULL
+    size: int
+    slots: DataFrame
 
+    def ranges(self, columns: Iterable[str]) -> tuple[tuple[int, int], ...]:
+        """The parts of the layout that hold these columns."""
+        ends = [*[self.first[c] for c in self.categorical[1:]], self.size]
+        spans = {c: (i, i + 1) for i, c in enumerate(self.numeric)} | {c: (self.first[c], end) for c, end in zip(self.categorical, ends)}
+        return tuple(spans[c] for c in columns if c in spans)
 
-def exact_medians(train: DataFrame, columns: list[str]) -> dict[str, float]:
-    """Median of each column's non-null train values (booleans as 0/1); the
-    mean of the two middle values when their count is even."""
-    if not columns:
-        return {}
-    long_df = train.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("name"), col_of(c).cast("double").alias("v")) for c in columns])).alias("p")) \
-        .select("p.name", "p.v")
-    counts = {r["name"]: r["m"] for r in long_df.where(F.col("v").isNotNull() & ~F.isnan("v"))
-              .groupBy("name").agg(F.count("*").alias("m")).collect()}
-    targets = {c: [(m - 1) // 2, m // 2] for c, m in counts.items() if m > 0}
-    found = kth_values(long_df, targets)
-    return {c: (found[(c, lo)] + found[(c, hi)]) / 2.0 for c, (lo, hi) in targets.items()}
+    def numbers(self) -> list[Column]:
+        """The numeric features as doubles, gaps filled with the train medians."""
+        return [F.coalesce(nan_to_null(col_of(c)), F.lit(self.medians[c])) for c in self.numeric]
 
 
 def approx_medians(train: DataFrame, columns: list[str], accuracy: int = 20_000) -> dict[str, float]:
@@ -105,12 +97,11 @@ def modes_from_counts(counts: DataFrame) -> DataFrame:
 
 
 def category_slots(counts: DataFrame) -> DataFrame:
-    """(name, value, slot): every category with its 0-based place in code-point order.
+    """Every category with its 0-based place ``slot`` in code-point order within its column.
 
     Spark compares strings by their UTF-8 bytes, which is code-point order.
     """
-    return row_ranks(counts.select("name", "value"), "name", [F.col("value")], "slot") \
-        .withColumn("slot", F.col("slot").cast("int"))
+    return row_ranks(counts, "name", [F.col("value")], "slot").withColumn("slot", F.col("slot").cast("int"))
 
 
 def layout_table(train: DataFrame, cfg: RankConfig = DEFAULT) -> DataFrame:
@@ -136,26 +127,41 @@ def layout_table(train: DataFrame, cfg: RankConfig = DEFAULT) -> DataFrame:
                                           F.col("name").alias("column_name"), F.col("value").alias("category")))
 
 
-def learn_features(train: DataFrame, cfg: RankConfig = DEFAULT, exact: bool = True) -> FeatureSpec:
-    """Fill values and vocabularies from train rows.
+def learn_features(train: DataFrame, cfg: RankConfig = DEFAULT) -> FeatureSpec:
+    """Fill values and layout from train rows, which the caller should persist.
 
-    Columns with no non-null train value are dropped.  ``train`` should be
-    persisted by the caller: the medians scan it once per refinement pass.
+    Columns without a train value are dropped.  Per text column only the number of
+    its categories and the place of its fill value reach the Spark driver.
     """
     roles = feature_roles(train.schema, cfg)
-    numeric = [n for _, n, k in roles if k == "numeric"]
-    categorical = [n for _, n, k in roles if k == "categorical"]
-    medians = exact_medians(train, numeric) if exact else approx_medians(train, numeric)
-    modes: dict[str, str] = {}
-    vocab: dict[str, list[str]] = {}
-    if categorical:
-        counts = category_counts(train, categorical).cache()
-        modes = {r["name"]: r["value"] for r in modes_from_counts(counts).collect()}
-        # MLlib's indexer and the coefficients hold one entry per category, so the model needs them here.
-        for r in counts.select("name", "value").collect():
-            vocab.setdefault(r["name"], []).append(r["value"])
-        counts.unpersist()
-    numeric = [c for c in numeric if c in medians]
-    categorical = [c for c in categorical if c in modes]
-    vocabulary = {c: sorted(vocab[c]) for c in categorical}
-    return FeatureSpec(numeric, categorical, medians, modes, vocabulary)
+    medians = exact_medians(train, [n for _, n, k in roles if k == "numeric"])
+    numeric = [n for _, n, k in roles if k == "numeric" and n in medians]
+    text = [n for _, n, k in roles if k == "categorical"]
+    ranked = category_slots(category_counts(train, text)) if text else train.sparkSession.createDataFrame(
+        [], "name string, value string, n bigint, slot int")
+    # One row per text column; of equally frequent values the first one fills gaps.
+    known = {r["name"]: r for r in ranked.groupBy("name").agg(
+        F.count("*").alias("size"), F.max_by("slot", F.struct("n", -F.col("slot"))).alias("fill")).collect()}
+    categorical, first, size = [c for c in text if c in known], {}, len(numeric)
+    for c in categorical:
+        first[c], size = size, size + known[c]["size"]
+    start = F.coalesce(*[F.when(F.col("name") == c, at) for c, at in first.items()], F.lit(0))
+    slots = stored(ranked.select("name", "value", (start + F.col("slot")).cast("int").alias("index")), "category-slots")
+    return FeatureSpec(numeric, medians, categorical, first, {c: first[c] + known[c]["fill"] for c in categorical}, size, slots)
+
+
+def encode_rows(df: DataFrame, spec: FeatureSpec, keep: list[str]) -> DataFrame:
+    """Rows as ``numbers`` and category ``slots`` (counted from the first category; -1 if unseen in train), plus ``keep``.
+
+    Every text column is joined with its own categories: a short list is
+    broadcast by the planner, a long one is shuffled.
+    """
+    texts = {c: f"_text{i}" for i, c in enumerate(spec.categorical)}
+    rows = df.select(F.array(*spec.numbers()).cast("array<double>").alias("numbers"), *[col_of(c) for c in keep],
+                     *[col_of(c).cast("string").alias(text) for c, text in texts.items()])
+    found = []
+    for c, text in texts.items():
+        at = text.replace("text", "slot")
+        rows = rows.join(spec.slots.where(F.col("name") == c).select(F.col("value").alias(text), F.col("index").alias(at)), text, "left")
+        found.append(F.coalesce(F.when(F.col(text).isNull(), spec.fill[c]).otherwise(F.col(at)) - len(spec.numeric), F.lit(-1)))
+    return rows.select("numbers", F.array(*found).cast("array<int>").alias("slots"), *[col_of(c) for c in keep])

@@ -1,139 +1,103 @@
-"""The PD model: train-fitted preprocessing plus L2-penalised logistic regression.
-
-Preprocessing is an MLlib PipelineModel built from a FeatureSpec: a
-SQLTransformer fills gaps with the train medians and modes, StringIndexer
-models with the sorted train vocabularies index text values (an unseen value
-gets the extra last index), OneHotEncoder drops exactly that extra slot (so an
-unseen value encodes as all zeros), and VectorAssembler puts numeric values
-first.  Nothing is scaled.
-
-The logistic fit minimises  sum_i log(1 + exp(-s_i (b + w.x_i))) + 0.5 |w|^2
-with an unpenalised intercept: MLlib's objective divides the summed loss by
-n, so regParam = 1 / n with standardization off gives the same minimiser.
+"""The PD model: train-fitted fill values and category weights, scored by joins.
+
+A model holds one or more logistic fits over the same features: the plain model
+has one, the calibrated model one per fold.  Weights of categories form a table
+that is joined with the rows to score, so neither fitting nor scoring brings
+category text to the Spark driver.  Nothing is scaled.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.ml.regression import IsotonicRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossrank.config import DEFAULT, RankConfig
-from lossrank.operators.features import FeatureSpec
-
-
-def _quote(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _text_literal(value: str) -> str:
-    # Hex-encoded UTF-8 survives any quote, backslash or Unicode in the value.
-    return f"decode(unhex('{value.encode('utf-8').hex()}'), 'UTF-8')"
-
-
-def _fill_statement(spec: FeatureSpec) -> str:
-    parts = ["*"]
-    for i, c in enumerate(spec.numeric):
-        parts.append(f"coalesce(CAST({_quote(c)} AS DOUBLE), CAST('{spec.medians[c]!r}' AS DOUBLE)) AS `_n{i}`")
-    for i, c in enumerate(spec.categorical):
-        parts.append(f"coalesce(CAST({_quote(c)} AS STRING), {_text_literal(spec.modes[c])}) AS `_c{i}`")
-    return "SELECT " + ", ".join(parts) + " FROM __THIS__"
-
-
-def build_preprocessing(spec: FeatureSpec, sample: DataFrame) -> PipelineModel:
-    """Fill, index, one-hot encode and assemble into ``features``; no data is scanned."""
-    stages = [SQLTransformer(statement=_fill_statement(spec))]
-    cat_in = [f"_c{i}" for i in range(len(spec.categorical))]
-    idx_out = [f"_i{i}" for i in range(len(spec.categorical))]
-    ohe_out = [f"_o{i}" for i in range(len(spec.categorical))]
-    if cat_in:
-        labels = [spec.vocabulary[c] for c in spec.categorical]
-        stages.append(StringIndexerModel.from_arrays_of_labels(labels, inputCols=cat_in, outputCols=idx_out,
-                                                               handleInvalid="keep"))
-        # One row holding each column's largest seen index fixes the category
-        # count at the vocabulary size; the encoder keeps one extra slot for
-        # unseen indices and dropLast removes exactly that slot.
-        spark = sample.sparkSession
-        sizes = spark.createDataFrame([tuple(float(len(v) - 1) for v in labels)],
-                                      ", ".join(f"{c} double" for c in idx_out))
-        # Plain copies of the indices carry no label metadata, so slot names
-        # are never built from (possibly empty) category text.
-        plain = [f"_j{i}" for i in range(len(spec.categorical))]
-        stages.append(SQLTransformer(statement="SELECT *, " + ", ".join(
-            f"{i} + 0.0 AS {j}" for i, j in zip(idx_out, plain)) + " FROM __THIS__"))
-        sizes = sizes.toDF(*plain)
-        stages.append(OneHotEncoder(inputCols=plain, outputCols=ohe_out, dropLast=True,
-                                    handleInvalid="keep").fit(sizes))
-    num_in = [f"_n{i}" for i in range(len(spec.numeric))]
-    stages.append(VectorAssembler(inputCols=num_in + ohe_out, outputCol="features"))
-    return PipelineModel(stages=stages)
-
-
-def class_counts(train: DataFrame) -> dict[int, int]:
-    return {r["y_pd"]: r["count"] for r in train.groupBy("y_pd").count().collect()}
-
-
-def fit_logistic(assembled: DataFrame, n_rows: int, cfg: RankConfig = DEFAULT):
-    """MLlib logistic regression on ``features`` with the fixed objective."""
-    lr = LogisticRegression(featuresCol="features", labelCol="y_pd", family="binomial",
-                            regParam=1.0 / n_rows, elasticNetParam=0.0, standardization=False,
-                            fitIntercept=True, maxIter=cfg.max_iter, tol=cfg.tol, aggregationDepth=2)
-    model = lr.fit(assembled.withColumn("y_pd", F.col("y_pd").cast("double")))
-    if model.summary.totalIterations >= cfg.max_iter:
-        raise RuntimeError(f"the logistic fit has not converged after {cfg.max_iter} iterations")
-    return model
+from lossrank.functions.columns import col_of, nan_to_null
+from lossrank.operators.features import FeatureSpec, encode_rows
+from lossrank.operators.logistic import Fit, fit_logistic
+from lossrank.session import stored
 
 
 @dataclass
 class PDModel:
-    """Preprocessing plus fitted classifier(s), as one MLlib PipelineModel.
+    """One or more logistic fits, each with an optional isotonic map of its margin.
 
-    ``kind`` is 'logistic' (PD is the class-1 probability) or 'calibrated'
-    (PD is the mean of the fold-wise isotonic outputs, column ``_pd``).
+    ``numbers`` has, per numeric feature, its fill value and its weight in each
+    fit; ``fills`` the weights that NULL gets, per text feature.  ``categories`` is
+    a table of column ``name``, ``value``, ``index`` in the layout and ``weights``.
     """
 
-    spec: FeatureSpec | None
-    pipeline: PipelineModel
-    kind: str = "logistic"
+    intercepts: list[float]
+    numbers: dict[str, tuple[float, list[float]]]
+    fills: dict[str, list[float]]
+    categories: DataFrame
+    maps: list[IsotonicRegressionModel] = field(default_factory=list)
+
+    def coefficients(self) -> DataFrame:
+        """``index`` in the layout (-1: intercept) and ``coefficient`` of the first fit."""
+        first = [(-1, self.intercepts[0]), *[(i, weights[0]) for i, (_, weights) in enumerate(self.numbers.values())]]
+        return self.categories.sparkSession.createDataFrame(first, "index int, coefficient double") \
+            .unionByName(self.categories.select("index", F.col("weights")[0].alias("coefficient")))
+
+    def with_margins(self, df: DataFrame) -> DataFrame:
+        """Append ``_margins``: b + w.x of each fit.  NULL gets the fill value, an unseen category adds nothing."""
+        rows, parts = df, []
+        for i, (c, fill) in enumerate(self.fills.items()):
+            known = self.categories.where(F.col("name") == c).select(F.col("value").alias(f"_value{i}"), F.col("weights").alias(f"_weights{i}"))
+            rows = rows.join(known, col_of(c).cast("string") == F.col(f"_value{i}"), "left")
+            parts.append(F.when(col_of(c).isNull(), F.array(*map(F.lit, fill))).otherwise(F.col(f"_weights{i}")))
+        margins = []
+        for f, intercept in enumerate(self.intercepts):
+            margin = F.lit(intercept)
+            for c, (fill, weights) in self.numbers.items():
+                margin += F.coalesce(nan_to_null(col_of(c)), F.lit(fill)) * weights[f]
+            for part in parts:
+                margin += F.coalesce(part[f], F.lit(0.0))
+            margins.append(margin)
+        return rows.withColumn("_margins", F.array(*margins)).select(*[col_of(c) for c in df.columns], "_margins")
 
-    @property
-    def logistic(self):
-        return self.pipeline.stages[-1]
+    def score(self, df: DataFrame) -> DataFrame:
+        """Append ``pd_pred``, the probability of default; no outcome column is read."""
+        rows = self.with_margins(df)
+        if not self.maps:
+            return rows.withColumn("pd_pred", probability(F.col("_margins")[0])).drop("_margins")
+        for i, iso in enumerate(self.maps):
+            rows = iso.setFeaturesCol("_margin").setPredictionCol(f"_rate{i}") \
+                .transform(rows.withColumn("_margin", F.col("_margins")[i]))
+        mean = sum(F.col(f"_rate{i}") for i in range(len(self.maps))) / len(self.maps)
+        return rows.withColumn("pd_pred", mean).select(*[col_of(c) for c in df.columns], "pd_pred")
 
-    def coefficients(self) -> list[tuple[int, float]]:
-        lr = self.logistic
-        return [(-1, float(lr.intercept))] + [(i, float(w)) for i, w in enumerate(lr.coefficients.toArray())]
 
-    def _internal(self, df: DataFrame) -> list[str]:
-        return [c for c in self.pipeline.transform(df.limit(0)).columns if c not in df.columns]
+def probability(margin: Column) -> Column:
+    return 1 / (1 + F.exp(-margin))
+
+
+def linear_model(spec: FeatureSpec, weights: list[np.ndarray]) -> PDModel:
+    """A model from the weights of fits over the layout of ``spec``."""
+    columns = np.column_stack(weights)
+    at = {c: columns[1 + i].tolist() for i, c in enumerate(spec.numeric)}
+    per_index = pd.DataFrame({"index": np.arange(len(spec.numeric), spec.size, dtype=np.int32),
+                              "weights": list(columns[1 + len(spec.numeric):])})
+    spark = spec.slots.sparkSession
+    table = spark.createDataFrame(per_index, "index int, weights array<double>") if len(per_index) else \
+        spark.createDataFrame([], "index int, weights array<double>")
+    return PDModel(columns[0].tolist(), {c: (spec.medians[c], w) for c, w in at.items()},
+                   {c: columns[1 + spec.fill[c]].tolist() for c in spec.categorical},
+                   stored(spec.slots.join(table, "index").select("name", "value", "index", "weights"), "category-weights"))
 
-    def score(self, df: DataFrame) -> DataFrame:
-        """Append ``pd_pred``, the probability of default; no outcome column is read."""
-        internal = self._internal(df)
-        out = self.pipeline.transform(df)
-        pd_col = F.col("_pd") if self.kind == "calibrated" else vector_to_array("probability")[1]
-        return out.withColumn("pd_pred", pd_col.cast("double")).drop(*internal)
 
-    def margin(self, df: DataFrame) -> DataFrame:
-        """Append ``margin`` = b + w.x of the (plain) logistic model."""
-        internal = self._internal(df)
-        out = self.pipeline.transform(df)
-        return out.withColumn("margin", vector_to_array("rawPrediction")[1]).drop(*internal)
+def fit_models(train: DataFrame, spec: FeatureSpec, fits: list[Fit]) -> PDModel:
+    """Several logistic fits on the same train rows, in shared passes; ``fold`` is read where the rows have it."""
+    rows = train if "fold" in train.columns else train.withColumn("fold", F.lit(-1))
+    encoded = encode_rows(rows, spec, ["y_pd", "fold"])
+    return linear_model(spec, fit_logistic(encoded, len(spec.numeric), spec.size - len(spec.numeric), fits))
 
 
 def fit_pd(train: DataFrame, spec: FeatureSpec, cfg: RankConfig = DEFAULT) -> PDModel:
     """Fit the logistic PD model on train rows; one class only fails the job."""
-    counts = class_counts(train)
-    if len([c for c, m in counts.items() if m > 0]) < 2:
-        raise ValueError("the train set holds one class only")
-    pre = build_preprocessing(spec, train)
-    # Left uncached on purpose: MLlib then caches its own blocked instances,
-    # which every L-BFGS iteration reads without re-assembling rows.
-    assembled = pre.transform(train).select("features", "y_pd")
-    lr_model = fit_logistic(assembled, sum(counts.values()), cfg)
-    return PDModel(spec, PipelineModel(stages=[*pre.stages, lr_model]))
+    return fit_models(train.drop("fold"), spec, [Fit()])

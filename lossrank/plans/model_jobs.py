@@ -14,13 +14,14 @@ from lossrank.operators.features import (
     approx_medians,
     category_counts,
     category_slots,
-    exact_medians,
     feature_roles,
     layout_table,
     learn_features,
     modes_from_counts,
 )
-from lossrank.operators.model import fit_pd
+from lossrank.operators.logistic import Fit
+from lossrank.operators.medians import exact_medians
+from lossrank.operators.model import fit_models, fit_pd
 from lossrank.operators.ordering import row_ranks
 from lossrank.operators.split import calibration_folds
 from lossrank.plans.prepare import prepare
@@ -85,7 +86,7 @@ def fit_pd_logistic(spark: SparkSession, folder: str, cfg: RankConfig = DEFAULT)
     """Intercept (index -1) and one weight per feature slot of the logistic PD model."""
     train = _train(spark, folder, cfg)
     model = fit_pd(train, learn_features(train, cfg), cfg)
-    return spark.createDataFrame(model.coefficients(), "index int, coefficient double")
+    return model.coefficients()
 
 
 def _scored_test(spark: SparkSession, folder: str, cfg: RankConfig) -> DataFrame:
@@ -110,18 +111,20 @@ def fit_pd_calibrated(spark: SparkSession, folder: str, cfg: RankConfig = DEFAUL
 
 
 def leakage_auc_gap(spark: SparkSession, folder: str, cfg: RankConfig = DEFAULT) -> DataFrame:
-    """Test AUC without and with the snapshot delinquency fields, and their gap."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    def auc_of(snapshot: bool):
-        scored = _scored_test(spark, folder, cfg.with_(include_snapshot=snapshot, calibrate=False))
-        return metrics.quality_values(scored)[0]
-
-    # The two fits are independent Spark jobs and run side by side.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        aucs = list(pool.map(auc_of, (False, True)))
-    gap = aucs[1] - aucs[0] if None not in aucs else None
-    return spark.createDataFrame([(aucs[0], aucs[1], gap)], "auc_base double, auc_snapshot double, gap double")
+    """Test AUC without and with the snapshot delinquency fields, and their gap.
+
+    Both fits share their passes over the train rows.
+    """
+    prep = prepare(read_listings(spark, folder), cfg)
+    train = prep.train.drop("split").persist(StorageLevel.MEMORY_AND_DISK)
+    spec = learn_features(train, cfg.with_(include_snapshot=True))
+    model = fit_models(train, spec, [Fit(left_out=spec.ranges(cfg.snapshot_fields)), Fit()])
+    scored = model.with_margins(prep.test).select("y_pd", "_margins").persist(StorageLevel.MEMORY_AND_DISK)
+    base, snapshot = (metrics.quality_values(scored.select("y_pd", F.col("_margins")[i].alias("pd_pred")))[0] for i in (0, 1))
+    for table in (scored, train, prep.usable):
+        table.unpersist()
+    gap = None if base is None else snapshot - base
+    return spark.createDataFrame([(base, snapshot, gap)], "auc_base double, auc_snapshot double, gap double")
 
 
 def fit_isotonic(spark: SparkSession, folder: str, cfg: RankConfig = DEFAULT,

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "lossrank", master: str | None = None,
@@ -77,6 +77,16 @@ def fresh_dir(spark: SparkSession, label: str, parent: str | None = None) -> str
     return _join(base, f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write a table to the shared checkpoint folder and read it back.
+
+    This cuts the lineage, survives lost executors and tells the planner the table's size.
+    """
+    path = fresh_dir(df.sparkSession, label, parent=checkpoint_dir(df.sparkSession))
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _join(base: str, name: str) -> str:
     if "://" in base:
         return base.rstrip("/") + "/" + name

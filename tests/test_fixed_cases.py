@@ -35,9 +35,10 @@ def test_layout_and_vocabulary_agree_with_the_model(spark, sf0001):
     train = model_jobs._train(spark, sf0001, model_jobs.DEFAULT)
     spec = learn_features(train)
     layout = [tuple(r) for r in model_jobs.feature_layout(spark, sf0001).orderBy("index").collect()]
-    assert layout == spec.layout()
-    slots = {(r["column_name"], r["slot"]): r["category"] for r in model_jobs.one_hot_vocabulary(spark, sf0001).collect()}
-    assert slots == {(c, i): v for c, values in spec.vocabulary.items() for i, v in enumerate(values)}
+    slots = {(r["name"], r["index"]): r["value"] for r in spec.slots.collect()}
+    assert layout == [(i, c, None) for i, c in enumerate(spec.numeric)] + sorted((i, c, v) for (c, i), v in slots.items())
+    vocabulary = {(r["column_name"], r["slot"]): r["category"] for r in model_jobs.one_hot_vocabulary(spark, sf0001).collect()}
+    assert vocabulary == {(c, i - spec.first[c]): v for (c, i), v in slots.items()}
 
 
 def test_reloaded_model_scores_conflicting_copies_alike(spark, sf0001):

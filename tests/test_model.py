@@ -3,61 +3,155 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import functions as F
+import pandas as pd
+import pytest
 
 from lossrank.config import DEFAULT
+from lossrank.operators import logistic
+from lossrank.operators.calibration import fit_calibrated
 from lossrank.operators.features import learn_features
-from lossrank.operators.model import build_preprocessing, fit_pd
+from lossrank.operators.logistic import Fit
+from lossrank.operators.model import fit_models, fit_pd
+from lossrank.operators.split import calibration_folds
+from lossrank.plans import model_jobs
 from lossrank.plans.prepare import prepare
 from lossrank.sources.listings import read_listings
 
 
+def _matrix(train: pd.DataFrame, spec, rows: pd.DataFrame | None = None) -> np.ndarray:
+    """The feature matrix as the layout defines it, built column by column."""
+    rows = train if rows is None else rows
+    columns = [rows[c].astype(float).fillna(train[c].astype(float).median()).to_numpy() for c in spec.numeric]
+    for c in spec.categorical:
+        values = rows[c].fillna(train[c].mode()[0])
+        columns += [(values == v).to_numpy(float) for v in sorted(train[c].dropna().unique())]
+    return np.column_stack(columns)
+
+
 def _newton(X: np.ndarray, y: np.ndarray) -> np.ndarray:
-    n, d = X.shape
-    Xb = np.hstack([np.ones((n, 1)), X])
-    w = np.zeros(d + 1)
+    """Damped Newton steps with the whole matrix, on scaled columns; intercept first."""
+    width = np.maximum(np.abs(X).max(axis=0), 1e-9)
+    Xb = np.hstack([np.ones((len(X), 1)), X / width])
+    penalty = np.concatenate([[0.0], 1 / width ** 2])
+    w = np.zeros(Xb.shape[1])
+
+    def value(w):
+        return np.logaddexp(0, Xb @ w).sum() - y @ (Xb @ w) + 0.5 * penalty @ w ** 2
+
     for _ in range(200):
-        p = 1 / (1 + np.exp(-(Xb @ w)))
-        g = Xb.T @ (p - y)
-        g[1:] += w[1:]
-        H = (Xb * (p * (1 - p))[:, None]).T @ Xb
-        H[1:, 1:] += np.eye(d)
-        step = np.linalg.solve(H, g)
-        w -= step
-        if np.max(np.abs(step)) < 1e-12:
+        p = 0.5 * (1 + np.tanh(Xb @ w / 2))
+        step = np.linalg.solve((Xb * (p * (1 - p))[:, None]).T @ Xb + np.diag(penalty), Xb.T @ (p - y) + penalty * w)
+        size = 1.0
+        while value(w - size * step) > value(w) + 1e-9:
+            size /= 2
+        w = w - size * step
+        if np.max(np.abs(size * step)) < 1e-10:
             break
+    w[1:] /= width
     return w
 
 
-def test_coefficients_match_newton(spark, sf0001):
-    prep = prepare(read_listings(spark, sf0001), DEFAULT)
-    train = prep.train.drop("split").cache()
-    spec = learn_features(train, DEFAULT)
-    model = fit_pd(train, spec, DEFAULT)
-    got = np.array([w for _, w in model.coefficients()])
-    rows = build_preprocessing(spec, train).transform(train).select("features", "y_pd").collect()
-    X = np.array([r["features"].toArray() for r in rows])
-    y = np.array([r["y_pd"] for r in rows], dtype=float)
-    want = _newton(X, y)
+def _assert_same_weights(got: np.ndarray, want: np.ndarray) -> None:
     diff = np.abs(got - want)
-    ok = (diff <= 1e-6) | (diff <= 1e-4 * np.abs(want))
-    assert ok.all(), (int((~ok).sum()), float(diff.max()))
+    wrong = (diff > 1e-6) & (diff > 1e-4 * np.abs(want))
+    assert not wrong.any(), (int(wrong.sum()), float(diff.max()))
+
 
+@pytest.fixture(scope="module")
+def train(spark, sf001):
+    return prepare(read_listings(spark, sf001), DEFAULT).train.drop("split").persist()
 
-def test_layout_and_unseen_category(spark, sf0001):
-    prep = prepare(read_listings(spark, sf0001), DEFAULT)
-    train = prep.train.drop("split").cache()
+
+@pytest.mark.parametrize("snapshot", [False, True])
+def test_coefficients_match_newton(train, snapshot):
+    # With the snapshot fields the two classes are almost separable.
+    cfg = DEFAULT.with_(include_snapshot=snapshot)
+    spec = learn_features(train, cfg)
+    got = fit_pd(train, spec, cfg).coefficients().toPandas().set_index("index")["coefficient"].sort_index()
+    assert list(got.index) == list(range(-1, spec.size))
+    rows = train.toPandas()
+    _assert_same_weights(got.to_numpy(), _newton(_matrix(rows, spec), rows["y_pd"].to_numpy(float)))
+
+
+def test_fits_with_shared_passes_equal_fits_of_their_own(train):
     spec = learn_features(train, DEFAULT)
-    layout = spec.layout()
-    assert [i for i, _, _ in layout] == list(range(spec.size))
-    assert all(cat is None for _, c, cat in layout[:len(spec.numeric)])
-    for c in spec.categorical:
-        cats = [cat for _, col, cat in layout if col == c]
-        assert cats == sorted(cats)
-    pre = build_preprocessing(spec, train)
-    col = spec.categorical[0]
-    # A value no train row holds encodes as all zeros in that column's slots.
-    probe = train.limit(1).withColumn(col, F.lit("value never seen in train"))
-    vec = pre.transform(probe).first()["features"].toArray()
-    slots = [i for i, c, cat in layout if c == col]
-    assert all(vec[i] == 0 for i in slots)
+    left_out = ("BorrowerAPR", "BorrowerState")
+    model = fit_models(calibration_folds(train), spec, [Fit(), Fit(held_out=1), Fit(left_out=spec.ranges(left_out))])
+    rows = calibration_folds(train).toPandas()
+    matrix, label = _matrix(rows, spec), rows["y_pd"].to_numpy(float)
+    weights = np.array([[*(w for _, w in model.numbers.values())]]).reshape(len(spec.numeric), 3)
+    some = (rows["fold"] != 1).to_numpy()
+    _assert_same_weights(weights[:, 1], _newton(matrix[some], label[some])[1:1 + len(spec.numeric)])
+    kept = np.ones(matrix.shape[1], bool)
+    for start, end in spec.ranges(left_out):
+        kept[start:end] = False
+    want = np.zeros(matrix.shape[1])
+    want[kept] = _newton(matrix[:, kept], label)[1:]
+    _assert_same_weights(weights[:, 2], want[:len(spec.numeric)])
+
+
+def test_scores_and_unseen_categories(spark, sf001, train):
+    prep = prepare(read_listings(spark, sf001), DEFAULT)
+    rows, test = train.toPandas(), prep.test.toPandas().sort_values(["ListingNumber", "PlatformScore", "Investors"], ignore_index=True)
+    spec = learn_features(train, DEFAULT)
+    weights = _newton(_matrix(rows, spec), rows["y_pd"].to_numpy(float))
+    want = 1 / (1 + np.exp(-weights[0] - _matrix(rows, spec, test) @ weights[1:]))
+    got = model_jobs.score_pd(spark, sf001).toPandas()
+    assert sorted(got["ListingNumber"]) == sorted(test["ListingNumber"])
+    assert np.allclose(np.sort(got["pd_pred"]), np.sort(want), atol=1e-6)
+    assert np.isclose(got.groupby("ListingNumber")["pd_pred"].sum(), test.assign(p=want).groupby("ListingNumber")["p"].sum(), atol=1e-6).all()
+
+
+def _pooled(scores: np.ndarray, labels: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Isotonic least squares by pooling neighbours, interpolated between scores."""
+    knots, start = np.unique(scores, return_inverse=True)
+    blocks = []
+    for i in range(len(knots)):
+        blocks.append([labels[start == i].sum(), (start == i).sum(), 1])
+        while len(blocks) > 1 and blocks[-2][0] * blocks[-1][1] >= blocks[-1][0] * blocks[-2][1]:
+            last = blocks.pop()
+            blocks[-1] = [a + b for a, b in zip(blocks[-1], last)]
+    return np.interp(at, knots, np.concatenate([[total / n] * width for total, n, width in blocks]))
+
+
+def test_calibrated_scores(spark, sf001):
+    prep = prepare(read_listings(spark, sf001), DEFAULT)
+    folds = calibration_folds(prep.train.drop("split")).persist()
+    spec = learn_features(folds.drop("fold"), DEFAULT)
+    rows, test = folds.toPandas(), prep.test.drop("split")
+    want, plain = np.zeros(test.count()), test.toPandas()
+    matrix, label, there = _matrix(rows, spec), rows["y_pd"].to_numpy(float), _matrix(rows, spec, plain)
+    for fold in range(3):
+        held = (rows["fold"] == fold).to_numpy()
+        weights = _newton(matrix[~held], label[~held])
+        want += _pooled(matrix[held] @ weights[1:], label[held], there @ weights[1:]) / 3
+    got = fit_calibrated(folds, spec, DEFAULT).score(test).toPandas()
+    assert got["pd_pred"].between(0, 1).all()
+    # Margins next to a step of the map may fall on either side of it.
+    assert np.mean(np.abs(np.sort(got["pd_pred"]) - np.sort(want)) > 1e-4) < 0.01
+
+
+def test_many_tasks_add_up_in_stages(train, monkeypatch):
+    monkeypatch.setattr(logistic, "FAN_IN", 2)
+    spec = learn_features(train, DEFAULT)
+    whole = fit_pd(train.coalesce(1), spec).intercepts[0]
+    assert np.isclose(fit_pd(train.repartition(7), spec).intercepts[0], whole, rtol=1e-5)
+
+
+def test_one_class_is_an_error(spark):
+    rows = spark.createDataFrame([(1.0, "a", 1), (2.0, "b", 1)], "x double, t string, y_pd int")
+    with pytest.raises(ValueError, match="one class"):
+        fit_pd(rows, learn_features(rows))
+
+
+def test_odd_columns(spark):
+    """A text column with a dot in its name, an empty column, NaN, and a test value unknown in train."""
+    rows = spark.createDataFrame([(1.0, "a", None, 1), (float("nan"), None, None, 0), (4.0, "b", None, 1), (None, "a", None, 0)],
+                                 "x double, `t.u` string, gone string, y_pd int")
+    spec = learn_features(rows)
+    assert (spec.numeric, spec.medians, spec.categorical, spec.size) == (["x"], {"x": 2.5}, ["t.u"], 3)
+    model = fit_pd(rows, spec)
+    scored = model.score(spark.createDataFrame([(2.5, "new"), (2.5, "a"), (None, None)], "x double, `t.u` string"))
+    new, known, filled = (r["pd_pred"] for r in scored.collect())
+    assert np.isclose(new, 1 / (1 + np.exp(-model.intercepts[0] - 2.5 * model.numbers["x"][1][0])))
+    assert known == filled
