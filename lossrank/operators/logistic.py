@@ -22,19 +22,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel, TaskContext
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lossrank.workers import ship_library
+from lossrank.workers import ship_library, sum_over_tasks
 
 # Frequent categories that the preconditioner treats exactly, besides the numbers.
 FREQUENT = 128
 # A fit ends when the next Newton step would lower the objective by less than half of this.
 TOLERANCE = 1e-12
 MAX_STEPS = 200
-# Partial sums that are added up by one task, or at last by the driver.
-FAN_IN = 16
 
 
 @dataclass(frozen=True)
@@ -86,6 +83,10 @@ class _Block:
         return out
 
 
+def _blocks_of(batches: Iterator[pa.RecordBatch], center: np.ndarray, width: np.ndarray) -> Iterator[_Block]:
+    return (_Block(row, center, width) for batch in batches for row in batch.to_pylist())
+
+
 def _rates(margins: np.ndarray) -> np.ndarray:
     return 0.5 * (1.0 + np.tanh(0.5 * margins))
 
@@ -143,34 +144,6 @@ def _row_blocks(rows: DataFrame, n_numbers: int) -> DataFrame:
         .persist(StorageLevel.MEMORY_AND_DISK)
 
 
-class _Passes:
-    """Sums over all blocks, one Spark job per pass."""
-
-    def __init__(self, blocks: DataFrame):
-        self.blocks = blocks
-        self.tasks = blocks.select(F.spark_partition_id()).distinct().count()
-        self.done = 0
-
-    def total(self, work) -> np.ndarray:
-        """``work`` turns one task's rows of blocks into a vector; the vectors are added up, many of them in stages."""
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            part = work(row for batch in batches for row in batch.to_pylist())
-            if len(part):
-                yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "total": [part.tobytes()]},
-                                                 pa.schema([("part", pa.int32()), ("total", pa.binary())]))
-
-        def add(table: pa.Table) -> pa.Table:
-            total = sum(np.frombuffer(part.as_py()) for part in table.column("total"))
-            return pa.table({"part": table.column("part")[:1], "total": [total.tobytes()]})
-
-        parts, left = self.blocks.mapInArrow(run, "part int, total binary"), self.tasks
-        while left > FAN_IN:
-            left = -(-left // FAN_IN)
-            parts = parts.withColumn("part", F.col("part") % left).groupBy("part").applyInArrow(add, "part int, total binary")
-        self.done += 1
-        return sum(np.frombuffer(row["total"]) for row in parts.select("total").collect())
-
-
 def _objective(answer: np.ndarray, point: np.ndarray, penalty: np.ndarray, used: np.ndarray, first: int, frequent: np.ndarray):
     """The objective, its gradient and the preconditioner at a point, from the sums over all rows."""
     n_slots, corner = len(penalty) - first, np.concatenate([np.arange(first), first + frequent])
@@ -239,25 +212,24 @@ def fit_logistic(rows: DataFrame, n_numbers: int, n_slots: int, fits: list[Fit])
     ship_library(rows.sparkSession)
     blocks = _row_blocks(rows, n_numbers)
     try:
-        return _fit_blocks(_Passes(blocks), n_numbers, n_slots, fits)
+        return _fit_blocks(blocks, n_numbers, n_slots, fits)
     finally:
         blocks.unpersist()
 
 
-def _fit_blocks(passes: _Passes, n_numbers: int, n_slots: int, fits: list[Fit]) -> list[np.ndarray]:
+def _fit_blocks(blocks: DataFrame, n_numbers: int, n_slots: int, fits: list[Fit]) -> list[np.ndarray]:
     plain = (np.zeros(n_numbers), np.ones(n_numbers))
 
-    def describe(rows: Iterator[dict]) -> np.ndarray:
+    def describe(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         moments, per_slot, classes = np.zeros((2, n_numbers + 1)), np.zeros(n_slots + 1), np.zeros((129, 2))
-        for row in rows:
-            block = _Block(row, *plain)
+        for block in _blocks_of(batches, *plain):
             moments += block.numbers.sum(axis=0), (block.numbers ** 2).sum(axis=0)
             block.add_by_slot(per_slot, np.ones(len(block.label)))
             np.add.at(classes, (block.fold.astype(int) + 1, block.label.astype(int)), 1)
         return np.concatenate([moments.ravel(), per_slot, classes.ravel()])
 
-    total = passes.total(describe)
-    if not np.size(total):
+    total = sum_over_tasks(blocks, describe)
+    if total is None or not total[0]:
         raise ValueError("the train set is empty")
     moments, per_slot, classes = np.split(total, np.cumsum([2 * (n_numbers + 1), n_slots + 1]))
     moments, classes = moments.reshape(2, -1), classes.reshape(-1, 2)
@@ -276,12 +248,12 @@ def _fit_blocks(passes: _Passes, n_numbers: int, n_slots: int, fits: list[Fit])
     while asks:
         asked = list(asks.values())
 
-        def answer(rows: Iterator[dict]) -> np.ndarray:
-            return _answers((_Block(row, center, width) for row in rows), asked, n_slots, frequent)
+        def answer(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            return _answers(_blocks_of(batches, center, width), asked, n_slots, frequent)
 
         corner = (n_numbers + 1 + len(frequent)) ** 2
         sizes = [len(penalty) + 1 if ask.along is not None else len(penalty) + corner + n_slots + 3 for ask in asked]
-        answers = np.split(passes.total(answer), np.cumsum(sizes)[:-1])
+        answers = np.split(sum_over_tasks(blocks, answer), np.cumsum(sizes)[:-1])
         for i, part in zip(list(asks), answers):
             try:
                 asks[i] = runs[i].send(part)

@@ -1,15 +1,23 @@
-"""Making this library importable for Python workers on any machine."""
+"""Work in Python workers: shipping this library to them, and adding up what they find."""
 
 from __future__ import annotations
 
 import os
 import shutil
 import tempfile
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import lossrank
 
+# Partial sums that are added up by one task, or at last by the driver.
+FAN_IN = 16
+
 _shipped: set[str] = set()
 
 
@@ -23,3 +31,27 @@ def ship_library(spark: SparkSession) -> None:
         archive = os.path.join(tempfile.mkdtemp(prefix="lossrank-lib-"), "lossrank-lib")
         context.addPyFile(shutil.make_archive(archive, "zip", root, "lossrank"))
     _shipped.add(context.applicationId)
+
+
+def sum_over_tasks(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray | None:
+    """The sum of the vectors that ``work`` makes of each task's rows; None without any.
+
+    A task that has nothing to add returns an empty vector.  Many vectors are added
+    up in stages, so the driver gets a few whatever the number of tasks.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = np.asarray(work(batches), float)
+        if len(part):
+            yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()], pa.int32()),
+                                              pa.array([part.tobytes()], pa.binary())], names=["part", "total"])
+
+    def add(parts: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(part.as_py()) for part in parts.column("total"))
+        return pa.table({"part": parts.column("part")[:1], "total": pa.array([total.tobytes()], pa.binary())})
+
+    left, parts = rows.rdd.getNumPartitions(), rows.mapInArrow(run, "part int, total binary")
+    while left > FAN_IN:
+        left = -(-left // FAN_IN)
+        parts = parts.withColumn("part", F.col("part") % left).groupBy("part").applyInArrow(add, "part int, total binary")
+    found = [np.frombuffer(row["total"]) for row in parts.select("total").collect()]
+    return sum(found) if found else None

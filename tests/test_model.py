@@ -6,8 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from lossrank import workers
 from lossrank.config import DEFAULT
-from lossrank.operators import logistic
 from lossrank.operators.calibration import fit_calibrated
 from lossrank.operators.features import learn_features
 from lossrank.operators.logistic import Fit
@@ -132,7 +132,7 @@ def test_calibrated_scores(spark, sf001):
 
 
 def test_many_tasks_add_up_in_stages(train, monkeypatch):
-    monkeypatch.setattr(logistic, "FAN_IN", 2)
+    monkeypatch.setattr(workers, "FAN_IN", 2)
     spec = learn_features(train, DEFAULT)
     whole = fit_pd(train.coalesce(1), spec).intercepts[0]
     assert np.isclose(fit_pd(train.repartition(7), spec).intercepts[0], whole, rtol=1e-5)
