@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossrank.llm.tables import ROW, read_table, staged, text_or_empty, with_row
+from lossrank.llm.tables import ROW, keeps_columns, read_table, staged, text_or_empty, with_row
 
 BLOCK_BYTES = 4096
 
@@ -109,6 +109,7 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
             .select("doc_id", "keep_id", "group_size", "kept", "text_sha256"))
 
 
+@keeps_columns
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """All columns of ``docs``, one row of each group of equal texts.
 

@@ -20,13 +20,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lossrank.llm.tables import ROW, read_table, staged, text_or_empty, with_row
+from lossrank.llm.tables import ROW, keeps_columns, read_table, staged, text_or_empty, with_row
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Blocks that the whole corpus is dealt into; a source gets its share, one at least.
 BLOCKS = 8192
 MAX_PASSES = 3
 SHARDS = 16
+# Rows of an output part, about, once there are more than 64 parts to a shard.
+ROWS_PER_PART = 160_000
 # Documents of a source that are tried at once for what is left after the cut.
 TRIED = 512
 
@@ -210,11 +212,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
         shards.alias("shards"))
 
 
+@keeps_columns
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: the columns of ``docs``, one row per time that a document is taken.
 
     Rows are dealt to the output shards and lie in random order inside each, so
-    the written files can be read front to back.
+    the written files can be read front to back.  A missing text has no words and is
+    taken once; repeated rows count one by one.
     """
     kept = staged(with_row(docs), "mix-rows")
     documents, draws = mix_rows(staged(_sized(kept), "sized-documents"))
@@ -223,7 +227,8 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
                 & (F.col("pass") <= F.col("passes")))
     homes = documents.join(draws, on_block).select(
         F.col(ROW).alias("__taken"), F.col("shard").alias("__shard"), F.xxhash64("key", "pass").alias("__order"))
+    parts = max(64, kept.count() // ROWS_PER_PART)
     # The list of taken rows grows with the table, so it is never broadcast.
     return (kept.join(homes.hint("merge"), F.col(ROW) == F.col("__taken"))
-            .repartition("__shard", F.pmod("__order", F.lit(64))).sortWithinPartitions("__shard", "__order")
+            .repartition("__shard", F.pmod("__order", F.lit(parts))).sortWithinPartitions("__shard", "__order")
             .drop(ROW, "__taken", "__shard", "__order"))

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossrank.session import checkpoint_dir, fresh_dir
 
-#: Identifies a row inside one job; no input column is expected to have this name.
+#: Identifies a row inside one job; ``keeps_columns`` lets input columns have this name too.
 ROW = "__row"
+#: Columns of a document table that jobs read by name.
+READ = ("doc_id", "text", "source")
 
 
 # Lists that collect the folders of staged tables, innermost last.
@@ -64,3 +67,16 @@ def with_row(docs: DataFrame) -> DataFrame:
 
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def keeps_columns(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a stage that returns the columns of ``docs`` take columns of any name.
+
+    Columns that it does not read get plain names while it works, so names with
+    dots, or those of its own helper columns, do no harm.
+    """
+    @wraps(stage)
+    def renamed(docs: DataFrame, *more, **options) -> DataFrame:
+        plain = [c if c in READ else f"column{i}" for i, c in enumerate(docs.columns)]
+        return stage(docs.toDF(*plain), *more, **options).select(*plain).toDF(*docs.columns)
+    return renamed
