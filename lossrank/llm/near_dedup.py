@@ -9,8 +9,9 @@
 3. Bands of the signature bring similar classes together.  Classes that share a
    band are chained into groups, which hold all candidates.
 4. Inside a group, links are confirmed on the full shingle sets.  Large groups are
-   cut into blocks of bounded size; what the blocks leave unconnected is compared
-   across blocks, so no link is lost and none is tested twice in vain.
+   cut into blocks of bounded size.  What the blocks leave unconnected is compared
+   only where it shares a band, so no link is lost and no text is sent to blocks that
+   hold nothing like it.
 5. Union-find over the confirmed links gives the components.
 """
 
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossrank.llm.components import connected_components
-from lossrank.llm.tables import ROW, read_table, staged, text_or_empty, with_row
+from lossrank.llm.tables import ROW, keeps_columns, read_table, staged, text_or_empty, with_row
 from lossrank.llm.words import hash_words, in_groups, mix, text_bytes
 from lossrank.workers import ship_library
 
@@ -36,6 +37,8 @@ PERCENT = 80
 POSITIONS, BANDS, BAND_ROWS = 181, 30, 6
 # Shingles that one task compares at once.
 BLOCK_SHINGLES = 2_000_000
+# Small groups share tasks, each about so many times smaller than a block.
+SHARES_PER_BLOCK = 16
 
 _MULTIPLIERS = np.array([pow(0xBF58476D1CE4E5B9, i + 1, 1 << 64) for i in range(WORDS + 1)], np.uint64)
 
@@ -45,7 +48,7 @@ def shingle_sets(batch: pa.RecordBatch, column: str, words: int = WORDS) -> Iter
     hashes, first = hash_words(*text_bytes(batch.column(column)), lower=True)
     runs = np.zeros(max(0, len(hashes) - words + 1), np.uint64)
     for i in range(words):
-        runs += hashes[i:len(hashes) - words + 1 + i] * _MULTIPLIERS[i]
+        runs += hashes[i:i + len(runs)] * _MULTIPLIERS[i]
     runs = mix(runs)
     for begin, end in zip(first[:-1], first[1:]):
         if end - begin >= words:
@@ -165,24 +168,55 @@ def _links_in_task(percent: int):
     return links
 
 
-def _confirm(sets: DataFrame, percent: int, block_shingles: int) -> DataFrame:
-    """Links ``a``, ``b`` between classes, from ``class``, ``candidate`` and ``shingles``."""
-    size = F.octet_length("shingles") / 8
-    groups = sets.groupBy("candidate").agg(F.ceil(F.sum(size) / block_shingles).cast("int").alias("blocks"))
-    placed = staged(sets.join(groups, "candidate").withColumn(
+def _in_blocks(sets: DataFrame, block_shingles: int) -> DataFrame:
+    """Deal each group's sets to as many blocks as its size asks for, and small groups to shared tasks."""
+    sized = sets.withColumn("size", F.octet_length("shingles") / 8)
+    groups = sized.groupBy("candidate").agg(F.ceil(F.sum("size") / block_shingles).cast("int").alias("blocks"))
+    placed = staged(sized.join(groups, "candidate").withColumn(
         "block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")), "shingle-sets")
-    # Small groups share tasks; each block of a large group has its own.
-    share = F.when(F.col("blocks") > 1, F.col("candidate")).otherwise(-1 - F.pmod(F.xxhash64("candidate"), F.lit(1024)))
-    alone = placed.withColumn("share", share).withColumn("asks", F.lit(False)).withColumn("part", F.lit(0))
-    links = staged(alone.groupBy("share", "block").applyInPandas(_links_in_task(percent), "a long, b long"), "links")
-    large = placed.where("blocks > 1")
+    total = placed.where("blocks = 1").agg(F.sum("size")).first()[0] or 0
+    shares = 1 + int(total * SHARES_PER_BLOCK / block_shingles)
+    return placed.drop("size").withColumn(
+        "share", F.when(F.col("blocks") > 1, F.col("candidate")).otherwise(F.pmod(F.xxhash64("candidate"), F.lit(shares))))
+
+
+def _links_inside(placed: DataFrame, percent: int) -> DataFrame:
+    """Links that each block finds among its own sets."""
+    alone = placed.withColumn("asks", F.lit(False)).withColumn("part", F.lit(0))
+    return staged(alone.groupBy(F.col("blocks") > 1, "share", "block").applyInPandas(_links_in_task(percent), "a long, b long"), "links")
+
+
+def _with_parts(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``part``, the component that the links found so far give a set."""
+    parts = connected_components(links).withColumnRenamed("node", "class")
+    return sets.join(parts, "class", "left").withColumn("part", F.coalesce("component", "class")).drop("component")
+
+
+def _confirm(sets: DataFrame, banded: DataFrame, percent: int, block_shingles: int) -> DataFrame:
+    """Links ``a``, ``b`` between classes, from ``class``, ``candidate`` and ``shingles`` and the bands of each class."""
+    placed = _in_blocks(sets, block_shingles)
+    links = _links_inside(placed, percent)
+    large = placed.where("blocks > 1").select("class", "shingles")
     if large.isEmpty():
         return links
-    # First one member of each part that a block has found asks all other blocks, then all that still stand apart.
+    # Every pair that was not compared yet and may be linked shares a band whose sets still lie apart.
+    parts = staged(_with_parts(large.select("class"), links), "parts")
+    in_bands = banded.select(F.col("a").alias("class"), F.col("band").alias("candidate")).join(parts, "class")
+    apart = in_bands.groupBy("candidate").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("candidate")
+    again = in_bands.drop("part").join(apart, "candidate").distinct().join(large, "class")
+    placed = _in_blocks(again.select("class", "candidate", "shingles"), block_shingles)
+    links = staged(links.unionByName(_links_inside(placed, percent)), "links")
+    large = placed.where("blocks > 1").drop("share")
+    return links if large.isEmpty() else _links_across(large, links, percent)
+
+
+def _links_across(large: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """Add the links between blocks of the same band.
+
+    First one member of each part that a block has found asks all other blocks, then all that still stand apart.
+    """
     for representatives_only in (True, False):
-        parts = connected_components(links).withColumnRenamed("node", "class")
-        known = staged(large.join(parts, "class", "left").withColumn("part", F.coalesce("component", "class"))
-                       .drop("component"), "parts")
+        known = staged(_with_parts(large, links), "parts")
         counts = known.groupBy("candidate", "part").agg(F.count("*").alias("members"))
         main = counts.groupBy("candidate").agg(F.max(F.struct("members", "part")).alias("main"))
         if representatives_only:
@@ -219,7 +253,7 @@ def near_copies(rows: DataFrame, percent: int = PERCENT, block_shingles: int = B
     # The list of candidates grows with the table, so it is never broadcast.
     sets = (rows.select(F.col(ROW).alias("class"), "text").join(candidates.hint("merge"), "class")
             .select("class", "candidate", "text").mapInArrow(_sets, "class long, candidate long, shingles binary"))
-    linked = connected_components(_confirm(sets, percent, block_shingles))
+    linked = connected_components(_confirm(sets, banded, percent, block_shingles))
     return (members.join(linked.withColumnRenamed("node", "class"), "class", "left")
             .select(ROW, "n_shingles", F.coalesce("component", "class").alias("component")))
 
@@ -240,6 +274,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
+@keeps_columns
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """All columns of ``docs``, one row of each near-duplicate component: that with the smallest ``doc_id``.
 
