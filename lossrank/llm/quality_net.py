@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossrank.llm.labelled import held_out, sample_labels
-from lossrank.llm.tables import read_table, text_or_empty
+from lossrank.llm.tables import keeps_columns, read_table, text_or_empty
 from lossrank.llm.words import in_groups, text_bytes
 from lossrank.workers import ship_library
 
 STEP, DEPTH, FILTERS = 8, 8, 24
 LOOK_BACK = 32
 SEGMENT = 1 << 19
-# The network learns from at most so many documents of each class, and none longer than this.
+# The network learns from at most so many documents of each class, and from one stretch of this length of a longer one.
 SAMPLE_PER_CLASS = 1500
 SAMPLE_BYTES = 1 << 16
 # Documents below this probability of good quality are rejected.
@@ -74,19 +74,24 @@ class QualityNet:
         out[:-1] += halves[1:, FILTERS:]
         return chunks, out
 
-    def pool(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Every filter's highest response to each text."""
+    def pool(self, texts: list[np.ndarray], skip: np.ndarray | int = 0, leave: np.ndarray | int = 0) -> np.ndarray:
+        """Every filter's highest response to each text, without its first ``skip`` and last ``leave`` chunks."""
         row, first, count = symbols(texts)
-        bounds = np.stack([first, first + count], 1).ravel()
+        bounds = np.stack([first + skip, first + count - leave], 1).ravel()
         return np.maximum.reduceat(self.responses(row)[1], bounds)[::2]
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """One probability per text, each read whole."""
-        owner, parts = [], []
+        # A segment also brings what its chunks look back and ahead to, so it responds as inside the whole text.
+        owner, parts, skip, leave = [], [], [], []
         for i, text in enumerate(texts):
             for begin in range(0, max(1, len(text)), SEGMENT):
+                before, end = min(begin, LOOK_BACK), begin + SEGMENT + 2 * STEP
                 owner.append(i)
-                parts.append(text[begin:begin + SEGMENT + STEP])
+                parts.append(text[begin - before:end])
+                skip.append(before // STEP)
+                # What follows the segment belongs to the next one.
+                leave.append(max(0, -(-(min(end, len(text)) - begin - SEGMENT) // STEP)))
         pooled = np.full((len(texts), FILTERS), -np.inf, np.float32)
         begin = 0
         while begin < len(parts):
@@ -94,7 +99,7 @@ class QualityNet:
             while end < len(parts) and (end == begin or held + len(parts[end]) <= SEGMENT):
                 held += len(parts[end])
                 end += 1
-            np.maximum.at(pooled, owner[begin:end], self.pool(parts[begin:end]))
+            np.maximum.at(pooled, owner[begin:end], self.pool(parts[begin:end], np.array(skip[begin:end]), np.array(leave[begin:end])))
             begin = end
         return self.combine(pooled)
 
@@ -148,8 +153,10 @@ def fit(texts: list[bytes], good: np.ndarray, epochs: int = 8, batch: int = 32,
 def learn_quality(documents: DataFrame, labels: DataFrame) -> QualityNet | None:
     """Fit on a bounded sample of labelled documents; None where a class has no example."""
     sample = F.broadcast(sample_labels(labels, SAMPLE_PER_CLASS))  # at most 2 * SAMPLE_PER_CLASS rows
-    texts = documents.select("doc_id", text_or_empty().cast("binary").alias("text")).where(F.octet_length("text") <= SAMPLE_BYTES)
-    rows = texts.join(sample, "doc_id").select("doc_id", "text", "quality").limit(4 * SAMPLE_PER_CLASS).toPandas()
+    texts = documents.select("doc_id", text_or_empty().cast("binary").alias("text"))
+    spare = F.greatest(F.octet_length("text") - SAMPLE_BYTES, F.lit(0))
+    stretch = F.substring("text", 1 + F.pmod(F.xxhash64("doc_id"), spare + 1).cast("int"), F.lit(SAMPLE_BYTES))
+    rows = texts.join(sample, "doc_id").select("doc_id", stretch.alias("text"), "quality").limit(4 * SAMPLE_PER_CLASS).toPandas()
     rows = rows.sort_values("doc_id", kind="stable")
     if rows["quality"].nunique() < 2:
         return None
@@ -186,11 +193,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
+@keeps_columns
 def drop_poor_documents(docs: DataFrame, labelled: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the network does not reject, with their columns.
 
-    It learns from ``labelled`` (``doc_id``, ``text``) and ``labels``.
+    It learns from ``labelled`` (``doc_id``, ``text``) and ``labels``.  A missing text
+    is judged as an empty one, and rows that repeat are judged alike.
     """
-    columns = [F.col(f"doc.{c}").alias(c) for c in docs.columns]
-    scored = score_quality(docs.select(F.struct(*docs.columns).alias("doc"), F.col("text")), learn_quality(labelled, labels))
-    return scored.where(F.col("score") >= THRESHOLD).select(*columns)
+    return score_quality(docs, learn_quality(labelled, labels)).where(F.col("score") >= THRESHOLD)
