@@ -101,10 +101,15 @@ def learn_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) ->
     """
     ship_library(docs.sparkSession)
     known = docs.where(~held_out() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "lang", "text")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    drawn = known.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
+    # Of a large language only rows with a low hash are compared, several times as many as are wanted.
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52)
+    keys = known.select("doc_id", "lang", draw.alias("draw"))
+    sizes = known.groupBy("lang").count()
+    order = Window.partitionBy("lang").orderBy("draw", "doc_id")
+    few = keys.join(sizes, "lang").where(F.col("draw") * F.col("count") <= 4 * per_language)
+    drawn = few.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
     # A repeated doc_id may bring more rows than were drawn, so the places are used again as a bound.
-    sample = staged(known.join(drawn.select("doc_id", "lang").distinct(), ["doc_id", "lang"]).withColumn(
+    sample = staged(known.join(drawn.select("doc_id", "lang", "draw").distinct(), ["doc_id", "lang"]).withColumn(
         "place", F.row_number().over(order)).where(F.col("place") <= per_language).select("lang", "text"), "language-sample")
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> np.ndarray:

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -237,12 +238,13 @@ def test_network_on_held_out_documents(spark, sf001):
     assert (known.predicted == known.quality).mean() > 0.9
 
 
-def test_long_texts_are_scored_whole(monkeypatch):
-    net = quality_net.QualityNet.fresh(1)
-    text = np.frombuffer(b"calm words " * 50 + b"!!## " * 9 + b"calm words " * 50, np.uint8)
-    whole = net.pool([text])
+@pytest.mark.parametrize("length", [0, 1, 250, 256, 257, 271, 272, 273, 500, 1024, 3000])
+def test_long_texts_are_scored_whole(monkeypatch, length):
+    net, draw = quality_net.QualityNet.fresh(1), np.random.default_rng(length)
+    text = draw.choice(np.frombuffer(b"abcd !#", np.uint8), length)
+    whole = net.combine(net.pool([text]))
     monkeypatch.setattr(quality_net, "SEGMENT", 256)
-    assert np.allclose(net.score([text, text[:0]])[0], net.combine(whole)[0], atol=0.05)
+    assert np.allclose(net.score([text[:7], text, text[:0]])[1], whole[0], atol=1e-6)
 
 
 def test_pipeline(spark, odd_folder, sf0001):
@@ -286,3 +288,37 @@ def test_word_order_counts_in_likeness(spark):
     out = loss_difference.loss_differences(rows, spark.createDataFrame([(0,), (1,)], "doc_id long"))
     difference = {r["doc_id"]: r["difference"] for r in out.collect()}
     assert max(difference[i] for i in range(4)) < min(difference[i] for i in range(4, 8))
+
+
+def test_tables_of_a_few_words(spark):
+    # Texts are read in slices, and a slice may hold fewer words than a shingle.
+    texts = ["", "one", "one two", "one two three", "one two three four", "one two three four five", "one two three four five six"]
+    for text in texts:
+        batch = pa.RecordBatch.from_pydict({"text": [text]})
+        assert [len(s) for s in near_dedup.shingle_sets(batch, "text")] == [len(_shingles(text))]
+    rows = spark.createDataFrame(list(enumerate(texts * 2)), "__row long, text string").repartition(len(texts) * 2)
+    found = {r["__row"]: r["component"] for r in near_dedup.near_copies(near_dedup.staged(rows, "few-words")).collect()}
+    assert found == {0: 0, 7: 7} | {i: i % 7 for i in range(14) if i % 7}
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    rows = [(i, f"{i} {'quite calm words ' * 30}", "s", i, f"t{i}", 2.5) for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, __row long, `a.b` string, block double")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(6)], "doc_id long, quality int")
+    stages = [exact_dedup.drop_exact_copies, near_dedup.drop_near_copies, mixing.mixed_documents,
+              lambda d: quality_net.drop_poor_documents(d, d, labels)]
+    for stage in stages:
+        out = stage(docs)
+        assert out.columns == docs.columns
+        assert {tuple(r) for r in out.collect()} <= {tuple(r) for r in rows}
+        none = stage(docs.limit(0))
+        assert none.columns == docs.columns and none.isEmpty()
+
+
+def test_long_labelled_texts_are_learned_from(spark, monkeypatch):
+    monkeypatch.setattr(quality_net, "SAMPLE_BYTES", 300)
+    rows = [(i, ("calm words and more " if i % 2 else "!!## $$ 77 ## ") * 40) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    net = quality_net.learn_quality(docs, spark.createDataFrame([(i, i % 2) for i in range(80)], "doc_id long, quality int"))
+    scores = {r["doc_id"]: r["score"] for r in quality_net.score_quality(docs, net).collect()}
+    assert all((scores[i] > 0.5) == bool(i % 2) for i in range(80))
