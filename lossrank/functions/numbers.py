@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Field texts read as missing, as in the pandas CSV reader's default list.
@@ -40,3 +40,28 @@ def parse_boolean_text(text: Column) -> Column:
     """True / TRUE / true and False / FALSE / false; anything else is NULL."""
     return (F.when(text.isin(*BOOLEAN_TRUE), F.lit(True))
             .when(text.isin(*BOOLEAN_FALSE), F.lit(False)))
+
+
+def infer_types(rows: DataFrame, texts: list[Column]) -> list[tuple[str, int]]:
+    """Per text column its type and the number of its values, from one aggregate over all rows.
+
+    The type is ``bigint``, ``double`` or ``boolean`` if every value reads as one, tried
+    in this order; otherwise, or without values, ``string``.
+    """
+    named = rows.select(*[text.alias(f"t{i}") for i, text in enumerate(texts)])
+    aggregates = []
+    for i in range(len(texts)):
+        v = F.col(f"t{i}")
+        aggregates.append(F.struct(F.count(v), F.count_if(v.rlike(INTEGER_PATTERN)), F.count_if(v.rlike(DECIMAL_PATTERN)),
+                                   F.count_if(v.isin(*BOOLEAN_TRUE, *BOOLEAN_FALSE))).alias(f"t{i}"))
+    found = []
+    for n, *fitting in named.agg(*aggregates).first() if texts else []:
+        kinds = [kind for kind, fits in zip(("bigint", "double", "boolean"), fitting) if n and fits == n]
+        found.append((kinds[0] if kinds else "string", n))
+    return found
+
+
+def parse_as(kind: str, text: Column) -> Column:
+    """Text as a value of an inferred type."""
+    parsers = {"bigint": parse_bigint_text, "double": parse_double_text, "boolean": parse_boolean_text}
+    return parsers[kind](text) if kind in parsers else text

@@ -14,6 +14,8 @@ keep the work distributed and only bring bounded summaries to the Spark driver:
   buckets cut at literal boundaries, each bucket is summed, bucket offsets are
   broadcast (their number is bounded), and a window partitioned by bucket adds
   the running sum inside the bucket.
+* ``rank_bands`` cuts each class at given ranks.  It looks up the values at the cuts
+  and compares all rows with them, so only rows tied with a cut are sorted.
 * ``row_ranks`` gives every row its exact 0-based rank within a class by a
   sort order.  Rows are range-partitioned on the class, the order columns and a
   unique row id (so even a key that holds a third of the rows is split across
@@ -221,3 +223,30 @@ def row_ranks(df: DataFrame, class_col: str | None, order: list[Column], rank_co
     out = positioned.join(F.broadcast(off_df), ["_pid", "_cls"])
     out = out.withColumn(rank_col, F.col("_pos") - F.col("_p0") + F.col("_before"))
     return out.drop("_cls", "_rid", "_mid", "_pid", "_pos", "_p0", "_before")
+
+
+def rank_bands(df: DataFrame, class_col: str, value: Column, ties: list[Column], cuts: dict[int, list[int]], band_col: str) -> DataFrame:
+    """Every row with its band: how many of its class's ``cuts`` lie at or below its 0-based rank.
+
+    Rows rank by ``value`` (a double; NULL first), equal values by ``ties`` and identical
+    rows in any order.
+    """
+    rows = df.withColumn("_value", F.coalesce(value.cast("double"), F.lit(float("-inf"))))
+    name = F.col(class_col).cast("string")
+    found = kth_values(rows.select(name.alias("name"), F.col("_value").alias("v")), {str(c): at for c, at in cuts.items()})
+    # A cut behind the last row has no value; no row reaches it.
+    edges = [(c, rank, found[str(c), rank]) for c, ranks in cuts.items() for rank in ranks if (str(c), rank) in found]
+    at_edge = F.lit(False)
+    for c, _, edge in edges:
+        at_edge = at_edge | ((F.col(class_col) == c) & (F.col("_value") == edge))
+    band = sum((F.when((F.col(class_col) == c) & (F.col("_value") > edge), 1).otherwise(0) for c, _, edge in edges), F.lit(0))
+    clear = rows.where(~at_edge).withColumn(band_col, band.cast("int"))
+    if not edges:
+        return clear.drop("_value")
+    below = rows.agg(*[F.count_if((F.col(class_col) == c) & (F.col("_value") < edge)) for c, _, edge in edges]).first()
+    tied = row_ranks(rows.where(at_edge).withColumn("_tie", F.concat_ws(":", name, F.col("_value").cast("string"))), "_tie", ties, "_rank")
+    passed = F.lit(0)
+    for (c, rank, edge), before in zip(edges, below):
+        beyond = (F.col("_value") > edge) | ((F.col("_value") == edge) & (F.col("_rank") + before >= rank))
+        passed = passed + F.when((F.col(class_col) == c) & beyond, 1).otherwise(0)
+    return clear.unionByName(tied.withColumn(band_col, passed.cast("int")).drop("_tie", "_rank")).drop("_value")

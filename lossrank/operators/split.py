@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from lossrank.config import DEFAULT, RankConfig
 from lossrank.functions.columns import col_of
 from lossrank.functions.dates import ntz_literal, ntz_to_micros
-from lossrank.operators.ordering import kth_values, row_ranks
+from lossrank.operators.ordering import kth_values, rank_bands
 
 
 @dataclass(frozen=True)
@@ -121,14 +122,10 @@ def stratified_split(usable: DataFrame, cfg: RankConfig = DEFAULT) -> DataFrame:
     if any(m < 2 for m in counts.values()):
         raise ValueError("a class has a single row; a stratified split is impossible")
     quotas = stratified_quotas(counts, cfg.test_size)
-    content = [c for c in usable.columns]
-    ranked = row_ranks(usable.withColumn("_h", row_hash(usable, cfg.seed, content)),
-                       "y_pd", [F.col("_h").asc()], rank_col="_r")
-    quota = F.lit(0)
-    for c, q in quotas.items():
-        quota = F.when(F.col("y_pd") == c, F.lit(q)).otherwise(quota)
-    return ranked.withColumn("split", F.when(F.col("_r") < quota, F.lit("test")).otherwise(F.lit("train"))) \
-        .drop("_h", "_r")
+    # 53 bits of the hash are exact as a double.
+    draw = F.pmod(row_hash(usable, cfg.seed, usable.columns), F.lit(1 << 53))
+    return rank_bands(usable, "y_pd", draw, [], {c: [q] for c, q in quotas.items()}, "_band") \
+        .withColumn("split", F.when(F.col("_band") == 0, F.lit("test")).otherwise(F.lit("train"))).drop("_band")
 
 
 @dataclass(frozen=True)
@@ -165,19 +162,6 @@ def calibration_folds(train: DataFrame, cfg: RankConfig = DEFAULT) -> DataFrame:
     """Train rows with ``fold``: within each class, rows in (listing_ts, key) order
     are cut into consecutive blocks 0, 1, 2 (unshuffled stratified folds)."""
     counts = {r["y_pd"]: r["count"] for r in train.groupBy("y_pd").count().collect()}
+    cuts = {c: list(accumulate(fold_sizes(m, cfg.calibration_folds)))[:-1] for c, m in counts.items()}
     key = [col_of(cfg.key_col).asc()] if cfg.key_col in train.columns else []
-    content = list(train.columns)
-    ranked = row_ranks(train.withColumn("_h", row_hash(train, cfg.seed, content)), "y_pd",
-                       [F.col("listing_ts").asc_nulls_first(), *key, F.col("_h").asc()], rank_col="_r")
-    fold = F.lit(cfg.calibration_folds - 1)
-    for c, m in counts.items():
-        bounds = []
-        acc = 0
-        for size in fold_sizes(m, cfg.calibration_folds)[:-1]:
-            acc += size
-            bounds.append(acc)
-        expr = F.lit(cfg.calibration_folds - 1)
-        for i in reversed(range(len(bounds))):
-            expr = F.when(F.col("_r") < bounds[i], F.lit(i)).otherwise(expr)
-        fold = F.when(F.col("y_pd") == c, expr).otherwise(fold)
-    return ranked.withColumn("fold", fold.cast("int")).drop("_h", "_r")
+    return rank_bands(train, "y_pd", ntz_to_micros(F.col("listing_ts")), [*key, row_hash(train, cfg.seed, train.columns).asc()], cuts, "fold")

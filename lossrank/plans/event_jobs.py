@@ -110,10 +110,11 @@ def loan_state_as_of(spark: SparkSession, folder: str, cfg: RankConfig = DEFAULT
     return state_as_of(_events(spark, folder), F.lit(as_of + "Z").cast("timestamp"))
 
 
-def _run_feed(spark: SparkSession, folder: str, label: str) -> str:
+def _run_feed(spark: SparkSession, folder: str, label: str, *views: str) -> str:
+    """Stream the whole feed table, one file or many, into a new folder."""
     out_dir = fresh_dir(spark, label)
-    source, glob = feed.table_source(folder, "loan_events")
-    feed.run_feed_stream(spark, source, out_dir, out_dir + "/_checkpoint", file_glob=glob)
+    feed.run_feed_stream(spark, feed.table_source(folder), out_dir, out_dir + "/_checkpoint",
+                         files_per_batch=None, views=views)
     return out_dir
 
 
@@ -124,17 +125,17 @@ def loan_events_stream_ingest(spark: SparkSession, folder: str, cfg: RankConfig
 
 def loan_status_stream(spark: SparkSession, folder: str, cfg: RankConfig = DEFAULT) -> DataFrame:
     """Latest known status per loan from the stream; late, older events never win."""
-    return feed.status_view(spark, _run_feed(spark, folder, "loan_status_stream"))
+    return feed.status_view(spark, _run_feed(spark, folder, "loan_status_stream", "status"))
 
 
 def resolution_stream(spark: SparkSession, folder: str, cfg: RankConfig = DEFAULT) -> DataFrame:
     """Each loan once, at its first completed, charged-off or defaulted event."""
-    return feed.resolution_view(spark, _run_feed(spark, folder, "resolution_stream"))
+    return feed.resolution_view(spark, _run_feed(spark, folder, "resolution_stream", "resolution"))
 
 
 def daily_event_counts_stream(spark: SparkSession, folder: str, cfg: RankConfig = DEFAULT) -> DataFrame:
     """Daily on-time activity per event type; events over seven days late go to a side table."""
-    return feed.daily_view(spark, _run_feed(spark, folder, "daily_event_counts_stream"))
+    return feed.daily_view(spark, _run_feed(spark, folder, "daily_event_counts_stream", "daily"))
 
 
 def listing_stream_scoring(spark: SparkSession, folder: str, cfg: RankConfig = DEFAULT,
@@ -150,8 +151,8 @@ def listing_stream_scoring(spark: SparkSession, folder: str, cfg: RankConfig = D
     if model_dir is None:
         model_dir = out_dir + "/model"
         run_expected_loss(listings, cfg, out_dir=model_dir)
-    run_scoring_stream(spark, folder.rstrip("/"), listings.schema, model_dir, out_dir + "/scored",
-                       out_dir + "/_checkpoint", cfg, file_glob="listings.parquet")
+    run_scoring_stream(spark, feed.table_source(folder, "listings"), listings.schema, model_dir, out_dir + "/scored",
+                       out_dir + "/_checkpoint", cfg)
     return scored_table(spark, out_dir + "/scored")
 
 

@@ -22,7 +22,7 @@ from lossrank.operators.labels import usable_rows, with_listing_ts
 from lossrank.operators.model import PDModel, fit_pd
 from lossrank.operators.scoring import add_expected_loss, empirical_lgd
 from lossrank.operators.split import calibration_folds, guarded_split
-from lossrank.session import fresh_dir
+from lossrank.session import fresh_dir, stored
 from lossrank.sources.export import export_ranked_accounts
 from lossrank.sources.model_store import save_model
 
@@ -59,11 +59,18 @@ class RunResult:
     out_dir: str | None
 
 
-def train_run(listings: DataFrame, cfg: RankConfig = DEFAULT) -> Trained:
-    """Label, split, learn features, fit the PD model and estimate LGD."""
+def split_run(listings: DataFrame, cfg: RankConfig = DEFAULT) -> tuple[DataFrame, str]:
+    """Labelled usable loans with their ``split``, stored for all later steps, and how they were split."""
     usable = with_listing_ts(usable_rows(listings, cfg), cfg).persist(StorageLevel.MEMORY_AND_DISK)
     result = guarded_split(usable, cfg, has_date=cfg.date_col in listings.columns)
-    split = result.frame.persist(StorageLevel.MEMORY_AND_DISK)
+    split = stored(result.frame, "split-loans")
+    usable.unpersist()
+    return split, result.method
+
+
+def train_run(listings: DataFrame, cfg: RankConfig = DEFAULT) -> Trained:
+    """Label, split, learn features, fit the PD model and estimate LGD."""
+    split, method = split_run(listings, cfg)
     train = split.where(F.col("split") == "train").drop("split")
     spec = learn_features(train, cfg)
     if cfg.calibrate:
@@ -71,7 +78,7 @@ def train_run(listings: DataFrame, cfg: RankConfig = DEFAULT) -> Trained:
     else:
         model = fit_pd(train, spec, cfg)
     n_def, lgd = empirical_lgd(train, cfg)
-    return Trained(split, result.method, spec, model, n_def, lgd)
+    return Trained(split, method, spec, model, n_def, lgd)
 
 
 def score_side(trained: Trained, rows: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from lossrank.operators.profile import (
     type_counts,
     value_counts,
 )
-from lossrank.operators.split import apply_time_split, time_cutoff
+from lossrank.operators.split import time_cutoff
 from lossrank.plans.reference_sql import LABELLED, SPLIT, with_ctes
 from lossrank.session import fresh_dir
 from lossrank.sources.listings import read_listings
@@ -27,19 +28,22 @@ KNOWN_STATUSES = ("Completed", "Chargedoff", "Defaulted", "Current", "FinalPayme
 PAST_DUE_PATTERN = r"^Past Due \([^)]+\)$"
 
 
+def _shape(raw: DataFrame, n_raw: int, n_cohort: int, cfg: RankConfig) -> list[tuple[str, int, int]]:
+    """(stage, rows, columns) of the raw book, the cohort and both sides, from one scan for the latter."""
+    times = with_listing_ts(usable_rows(raw, cfg), cfg).select("listing_ts").persist(StorageLevel.MEMORY_AND_DISK)
+    cut = time_cutoff(times, cfg)
+    n_train = times.where(F.col("listing_ts") < cut.literal()).count()
+    times.unpersist()
+    width = len(raw.columns)
+    return [("raw", n_raw, width), ("cohort", n_cohort, width), ("train", n_train, width + 5),
+            ("test", cut.n_dated - n_train if cut.cutoff_micros is not None else 0, width + 5)]
+
+
 def profile_shape(spark: SparkSession, folder: str, cfg: RankConfig = DEFAULT) -> DataFrame:
     """Row and column counts of the raw book, the resolved cohort and the train and test sides."""
     raw = read_listings(spark, folder)
-    usable = with_listing_ts(usable_rows(raw, cfg), cfg)
-    cut = time_cutoff(usable, cfg)
-    sides = apply_time_split(usable, cut).groupBy("split").count().collect()
-    by_side = {r["split"]: r["count"] for r in sides}
-    n_raw = raw.count()
-    n_cohort = resolved_cohort(raw, cfg).count()
-    width = len(raw.columns)
-    rows = [("raw", n_raw, width), ("cohort", n_cohort, width),
-            ("train", by_side.get("train", 0), width + 5), ("test", by_side.get("test", 0), width + 5)]
-    return spark.createDataFrame(rows, "stage string, n_rows bigint, n_cols int")
+    n_raw, n_cohort = raw.agg(F.count("*"), F.count_if(col_of(cfg.status_col).isin(*cfg.resolved_statuses))).first()
+    return spark.createDataFrame(_shape(raw, n_raw, n_cohort, cfg), "stage string, n_rows bigint, n_cols int")
 
 
 def profile_columns(spark: SparkSession, folder: str, cfg: RankConfig = DEFAULT) -> DataFrame:
@@ -91,23 +95,33 @@ def label_field_coverage(spark: SparkSession, folder: str, cfg: RankConfig = DEF
 
 def loan_data_profile(spark: SparkSession, folder: str, cfg: RankConfig = DEFAULT) -> DataFrame:
     """The whole profile as (section, item, value) rows: shape, keyword columns,
-    status counts, date audit, worst missingness, type counts and label fields."""
-    parts = []
-    for r in profile_shape(spark, folder, cfg).collect():
-        parts.append(("shape", r["stage"], f"{r['n_rows']} rows x {r['n_cols']} columns"))
-    for r in profile_columns(spark, folder, cfg).collect():
-        parts.append(("keyword:" + r["keyword"], r["column_name"], str(r["non_null"])))
-    for r in status_value_counts(spark, folder, cfg).collect():
-        parts.append(("status_counts", str(r[cfg.status_col]), str(r["n"])))
-    d = listing_date_audit(spark, folder, cfg).first()
-    parts += [("date_audit", "missing_rate", str(d["missing_rate"])), ("date_audit", "min_ts", str(d["min_ts"])),
-              ("date_audit", "max_ts", str(d["max_ts"]))]
-    for r in column_missingness(spark, folder, cfg).collect():
-        parts.append(("missingness", r["column_name"], str(r["missing_rate"])))
-    t = column_type_audit(spark, folder, cfg).first()
-    parts += [("types", "numeric", str(t["n_numeric"])), ("types", "non_numeric", str(t["n_non_numeric"]))]
-    for r in label_field_coverage(spark, folder, cfg).collect():
-        parts.append(("label_fields", r["field"], f"present={r['present']} non_null={r['non_null']}"))
+    status counts, date audit, worst missingness, type counts and label fields.
+
+    One scan counts the values of every column per status, which answers all but
+    the sizes of the train and test sides; those take a second, narrow scan.
+    """
+    raw = read_listings(spark, folder)
+    columns, top_statuses, top_missing = raw.columns, 30, 10
+    per_status = with_listing_ts(raw, cfg).groupBy(col_of(cfg.status_col).alias("status")).agg(
+        F.count("*").alias("n"), F.count("listing_ts").alias("dated"), F.min("listing_ts").alias("min_ts"),
+        F.max("listing_ts").alias("max_ts"), *[F.count(col_of(c)).alias(f"c{i}") for i, c in enumerate(columns)]).persist()
+    total = per_status.agg(
+        F.sum("n").alias("n"), F.sum("dated").alias("dated"), F.min("min_ts").alias("min_ts"), F.max("max_ts").alias("max_ts"),
+        F.sum(F.when(F.col("status").isin(*cfg.resolved_statuses), F.col("n"))).alias("cohort"),
+        *[F.sum(f"c{i}").alias(f"c{i}") for i in range(len(columns))]).first()
+    statuses = per_status.orderBy(F.desc("n"), F.asc_nulls_last("status")).select("status", "n").limit(top_statuses).collect()
+    per_status.unpersist()
+    n, filled = total["n"] or 0, {c: total[f"c{i}"] or 0 for i, c in enumerate(columns)}
+    share = lambda known: 1.0 - known / n if n else None
+    parts = [("shape", stage, f"{rows} rows x {width} columns") for stage, rows, width in _shape(raw, n, total["cohort"] or 0, cfg)]
+    parts += [("keyword:" + keyword, c, str(filled[c])) for keyword, c in keyword_matches(columns)]
+    parts += [("status_counts", str(r["status"]), str(r["n"])) for r in statuses]
+    parts += [("date_audit", "missing_rate", str((n - total["dated"]) / n if n else None)),
+              ("date_audit", "min_ts", str(total["min_ts"])), ("date_audit", "max_ts", str(total["max_ts"]))]
+    worst = sorted(columns, key=lambda c: (-(share(filled[c]) or 0), c))[:top_missing]
+    parts += [("missingness", c, str(share(filled[c]))) for c in worst]
+    parts += [("types", kind, str(count)) for kind, count in zip(("numeric", "non_numeric"), type_counts(raw.schema))]
+    parts += [("label_fields", f, f"present={f in filled} non_null={filled.get(f, 0)}") for f in LABEL_FIELDS]
     return spark.createDataFrame(parts, "section string, item string, value string")
 
 

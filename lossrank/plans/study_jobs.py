@@ -13,19 +13,28 @@ from lossrank.functions.columns import col_of
 from lossrank.operators import metrics
 from lossrank.operators.features import feature_roles, learn_features
 from lossrank.operators.labels import usable_rows, with_listing_ts
-from lossrank.operators.model import fit_pd
+from lossrank.operators.logistic import Fit
+from lossrank.operators.model import fit_models, fit_pd, probability
 from lossrank.operators.ordering import row_ranks
 from lossrank.operators.scoring import add_expected_loss, empirical_lgd, with_grade
 from lossrank.plans.model_jobs import open_loans
 from lossrank.plans.prepare import prepare
-from lossrank.plans.ranking import run_expected_loss, score_side, train_run
-from lossrank.session import fresh_dir
+from lossrank.plans.ranking import run_expected_loss, score_side, split_run, train_run
+from lossrank.session import fresh_dir, stored
 from lossrank.sources.csv_files import read_csv_listings
 from lossrank.sources.listings import read_listings
 
 CAPACITIES = (200, 500, 1000)
 # What each strategy ranks accounts by, highest first.
 STRATEGIES = {"expected_loss": "el_pred", "default_risk": "pd_pred", "exposure": "ead"}
+# Features by what they tell; all others describe the loan itself.
+FEATURE_GROUPS = {
+    "pricing": ("CreditGrade", "PlatformRating", "PlatformScore", "BorrowerAPR", "BorrowerRate"),
+    "bureau": ("CreditScoreRangeLower", "CreditScoreRangeUpper", "FirstRecordedCreditLine", "InquiriesLast6Months",
+               "RevolvingCreditBalance", "DebtToIncomeRatio"),
+    "borrower": ("BorrowerState", "Occupation", "EmploymentStatus", "EmploymentStatusDuration", "IsBorrowerHomeowner",
+                 "IncomeRange", "StatedMonthlyIncome"),
+}
 # Distinct values of one column that one task adds up.
 VALUES_PER_TASK = 200_000
 
@@ -94,6 +103,7 @@ def segment_lgd(spark: SparkSession, folder: str, cfg: RankConfig = DEFAULT, out
             "ListingNumber", "ListingKey", "grade", F.col("Term").cast("int").alias("Term"), "pd_pred", "ead", "lgd_portfolio",
             "lgd_segment", F.col("el_pred").alias("el_portfolio"),
             (F.col("pd_pred") * F.col("lgd_segment") * F.col("ead")).alias("el_segment"), "y_el")
+    rows = stored(rows, "segment-scores")
     for kind in ("portfolio", "segment"):
         rows = row_ranks(rows, None, [F.col(f"el_{kind}").desc(), F.col("ListingKey").asc()], rank_col=f"rank_{kind}") \
             .withColumn(f"rank_{kind}", F.col(f"rank_{kind}") + 1)
@@ -131,6 +141,31 @@ def ranking_vs_heuristics(spark: SparkSession, folder: str, cfg: RankConfig = DE
     return strategy_losses(scored.persist(StorageLevel.MEMORY_AND_DISK))
 
 
+def feature_ablation(spark: SparkSession, folder: str, cfg: RankConfig = DEFAULT) -> DataFrame:
+    """Test metrics of the default run (``none``) and of runs whose PD model must do without a group of features.
+
+    All models share the fill values and the passes over the train rows.
+    """
+    split, _ = split_run(read_listings(spark, folder), cfg)
+    train, test = (split.where(F.col("split") == side).drop("split") for side in ("train", "test"))
+    spec, lgd = learn_features(train, cfg), empirical_lgd(train, cfg)[1]
+    grouped = [c for columns in FEATURE_GROUPS.values() for c in columns]
+    groups = {"none": [], **FEATURE_GROUPS, "loan": [c for c in [*spec.numeric, *spec.categorical] if c not in grouped]}
+    model = fit_models(train, spec, [Fit(left_out=spec.ranges(columns)) for columns in groups.values()])
+    scored = model.with_margins(test).select("ListingKey", "y_pd", "y_el", "ead", "_margins").persist(StorageLevel.MEMORY_AND_DISK)
+
+    def metrics_without(at: int) -> dict:
+        rows = scored.withColumn("pd_pred", probability(F.col("_margins")[at]))
+        return metrics.evaluation_values(add_expected_loss(rows, lgd), cfg.k, cfg.key_col)
+
+    # The groups' metrics are independent small Spark jobs and run side by side.
+    with ThreadPoolExecutor(max_workers=len(groups)) as pool:
+        found = list(pool.map(metrics_without, range(len(groups))))
+    scored.unpersist()
+    return spark.createDataFrame([(name, *(values[c] for c in ("auc", "ap", "brier", "loss_at_k", "capture_at_k", "lift_at_k")))
+                                  for name, values in zip(groups, found)], "left_out string, " + metrics.EVALUATION_SCHEMA)
+
+
 def column_drift(left: DataFrame, right: DataFrame, roles: list[tuple[int, str, str]]) -> DataFrame:
     """How differently two tables fill each column: ``null_left``, ``null_right`` and ``drift``.
 

@@ -13,10 +13,7 @@ from pyspark.sql import functions as F
 
 from lossrank.functions.dates import parse_timestamp
 from lossrank.functions.numbers import (
-    BOOLEAN_FALSE,
-    BOOLEAN_TRUE,
-    DECIMAL_PATTERN,
-    INTEGER_PATTERN,
+    infer_types,
     null_missing_tokens,
     parse_bigint_text,
     parse_boolean_text,
@@ -91,28 +88,8 @@ def typed_rows(lines: DataFrame, names: list[str]) -> DataFrame:
 
 
 def inferred_types(lines: DataFrame, names: list[str]) -> DataFrame:
-    """(position, column_name, inferred_type, non_null) from every well-formed data line.
-
-    One aggregate counts, per column, the non-missing values and how many of
-    them look like integers, decimals and booleans.
-    """
+    """(position, column_name, inferred_type, non_null) from every well-formed data line."""
     rows = well_formed(split_lines(lines), len(names))
-    aggs = []
-    for i in range(len(names)):
-        v = F.col("fields")[i]
-        aggs += [F.count(v).alias(f"n{i}"),
-                 F.count(F.when(v.rlike(INTEGER_PATTERN), 1)).alias(f"i{i}"),
-                 F.count(F.when(v.rlike(DECIMAL_PATTERN), 1)).alias(f"d{i}"),
-                 F.count(F.when(v.isin(*BOOLEAN_TRUE, *BOOLEAN_FALSE), 1)).alias(f"b{i}")]
-    wide = rows.agg(*aggs)
-    entries = []
-    for i, name in enumerate(names):
-        n = F.col(f"n{i}")
-        kind = (F.when(n == 0, F.lit("string"))
-                .when(F.col(f"i{i}") == n, F.lit("bigint"))
-                .when(F.col(f"d{i}") == n, F.lit("double"))
-                .when(F.col(f"b{i}") == n, F.lit("boolean"))
-                .otherwise(F.lit("string")))
-        entries.append(F.struct(F.lit(i + 1).alias("position"), F.lit(name).alias("column_name"),
-                                kind.alias("inferred_type"), n.cast("bigint").alias("non_null")))
-    return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    found = infer_types(rows, [F.col("fields")[i] for i in range(len(names))])
+    return lines.sparkSession.createDataFrame([(i + 1, name, kind, n) for i, (name, (kind, n)) in enumerate(zip(names, found))],
+                                              "position int, column_name string, inferred_type string, non_null bigint")

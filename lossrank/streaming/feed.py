@@ -34,6 +34,8 @@ FEED_SCHEMA = ("event_id bigint, ListingKey string, event_time timestamp, receiv
                "event_type string, LoanStatus string, PrincipalOutstanding double, DaysDelinquent int, "
                "PaymentAmount double, NetPrincipalLoss double, source string, note string")
 LATE_AFTER_DAYS = 7
+# What can be kept up to date beside the event log.
+VIEWS = ("status", "resolution", "daily")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -46,8 +48,8 @@ def _write_partition(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
 
-def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Apply one micro-batch of raw feed rows to the event log and the partial tables."""
+def process_batch(batch: DataFrame, batch_id: int, out_dir: str, views: tuple[str, ...] = VIEWS) -> None:
+    """Apply one micro-batch of raw feed rows to the event log and to the partial tables of the wanted views."""
     spark = batch.sparkSession
     events_table = f"{out_dir}/events"
     fresh = dedup_events(batch.select(*EVENT_COLUMNS))
@@ -62,29 +64,36 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     fresh = fresh.persist()
     try:
         _write_partition(fresh, events_table, batch_id)
-        _write_partition(status_partials(fresh), f"{out_dir}/status_partials", batch_id)
-        _write_partition(resolution_partials(fresh), f"{out_dir}/resolution_partials", batch_id)
-        _write_partition(daily_partials(fresh, LATE_AFTER_DAYS), f"{out_dir}/daily_partials", batch_id)
-        _write_partition(fresh.where(is_late(LATE_AFTER_DAYS)), f"{out_dir}/late_events", batch_id)
+        if "status" in views:
+            _write_partition(status_partials(fresh), f"{out_dir}/status_partials", batch_id)
+        if "resolution" in views:
+            _write_partition(resolution_partials(fresh), f"{out_dir}/resolution_partials", batch_id)
+        if "daily" in views:
+            _write_partition(daily_partials(fresh, LATE_AFTER_DAYS), f"{out_dir}/daily_partials", batch_id)
+            _write_partition(fresh.where(is_late(LATE_AFTER_DAYS)), f"{out_dir}/late_events", batch_id)
     finally:
         fresh.unpersist()
 
 
 def run_feed_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                    file_glob: str | None = None, files_per_batch: int = 1, recursive: bool = False) -> None:
+                    file_glob: str | None = None, files_per_batch: int | None = 1, recursive: bool = False,
+                    views: tuple[str, ...] = VIEWS) -> None:
     """Process everything available in ``source`` and stop (restartable via ``checkpoint``).
 
     Files are taken oldest first, ``files_per_batch`` per micro-batch; the feed
-    is expected to land in files in arrival order.
+    is expected to land in files in arrival order.  Without a number all files that
+    are there form one batch, whatever their order.
     """
-    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(FEED_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(source)
     query = (stream.writeStream
-             .foreachBatch(lambda df, bid: process_batch(df, bid, out_dir))
+             .foreachBatch(lambda df, bid: process_batch(df, bid, out_dir, views))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
@@ -120,6 +129,9 @@ def late_events(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/late_events").select(*EVENT_COLUMNS)
 
 
-def table_source(folder: str, table: str = "loan_events") -> tuple[str, str]:
-    """(directory, file glob) that stream one Parquet table out of a table folder."""
-    return folder.rstrip("/"), f"{table}.parquet"
+def table_source(folder: str, table: str = "loan_events") -> str:
+    """The path that streams one Parquet table, whether it is a single file or a folder of part files.
+
+    Spark takes a plain path for a folder; a pattern, here one that only this name fits, may match either.
+    """
+    return f"{folder.rstrip('/')}/{table}.parque[t]"

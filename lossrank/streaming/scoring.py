@@ -14,7 +14,7 @@ def run_scoring_stream(spark: SparkSession, source: str, schema, model_dir: str,
                        checkpoint: str, cfg: RankConfig = DEFAULT, file_glob: str | None = None) -> None:
     """Append ListingNumber, ListingKey, pd_pred, lgd_pred, ead and el_pred per new listing.
 
-    Scoring is a stateless map (the MLlib pipeline applies per row), so the
+    Scoring keeps no state (each listing is joined with the model's weights), so the
     file sink with a checkpoint gives each listing exactly one scored row even
     across restarts.
     """

@@ -6,10 +6,12 @@ import csv
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from lossrank.functions.numbers import MISSING_TOKENS
 from lossrank.plans import csv_jobs, event_jobs
+from lossrank.plans.ranking import run_expected_loss
 from lossrank.sources.csv_lines import header_names, split_lines
 from lossrank.sources.listings import read_table
 from lossrank.streaming import feed
@@ -78,8 +80,7 @@ def _split_feed(spark, folder: str, parts: int) -> str:
 
 def test_stream_results_do_not_depend_on_batches(spark, sf001):
     out_one = tempfile.mkdtemp(prefix="feed-one-")
-    source, glob = feed.table_source(sf001)
-    feed.run_feed_stream(spark, source, out_one, out_one + "/_ckpt", file_glob=glob)
+    feed.run_feed_stream(spark, feed.table_source(sf001), out_one, out_one + "/_ckpt")
     src = _split_feed(spark, sf001, 4)
     out_many = tempfile.mkdtemp(prefix="feed-many-")
     # Two runs over the same checkpoint: the second finds nothing new (a restart).
@@ -93,6 +94,25 @@ def test_stream_results_do_not_depend_on_batches(spark, sf001):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+@pytest.mark.parametrize("job", [event_jobs.loan_events_stream_ingest, event_jobs.loan_status_stream, event_jobs.resolution_stream,
+                                 event_jobs.daily_event_counts_stream], ids=lambda j: j.__name__)
+def test_streams_read_tables_of_many_files(spark, sf0001, tmp_path, job):
+    read_table(spark, sf0001, "loan_events").repartition(5).write.parquet(f"{tmp_path}/loan_events.parquet")
+    whole, parts = job(spark, sf0001), job(spark, str(tmp_path))
+    rounded = lambda df: df.select(*[F.round(c, 4).alias(c) if t == "double" else c for c, t in df.dtypes])
+    assert whole.count() > 0
+    assert rounded(whole).exceptAll(rounded(parts)).isEmpty() and rounded(parts).exceptAll(rounded(whole)).isEmpty()
+
+
+def test_streamed_listings_are_scored_like_a_table(spark, sf0001, tmp_path):
+    read_table(spark, sf0001, "listings").repartition(3).write.parquet(f"{tmp_path}/listings.parquet")
+    run = run_expected_loss(read_table(spark, sf0001, "listings"), out_dir=f"{tmp_path}/model")
+    scored = event_jobs.listing_stream_scoring(spark, str(tmp_path), model_dir=f"{tmp_path}/model")
+    want = run.trained.model.score(read_table(spark, sf0001, "listings")).select("ListingNumber", F.round("pd_pred", 9).alias("p"))
+    got = scored.select("ListingNumber", F.round("pd_pred", 9).alias("p"))
+    assert got.count() == want.count() and want.exceptAll(got).isEmpty()
+
+
 def test_upsert_is_idempotent_and_order_free(spark, sf001):
     events = read_table(spark, sf001, "loan_events")
     whole = event_jobs.loan_events_upsert(spark, sf001)

@@ -12,7 +12,7 @@ from lossrank.operators import metrics
 from lossrank.operators.calibration import fit_isotonic
 from lossrank.operators.features import exact_medians, modes_from_counts, category_counts
 from lossrank.operators.labels import add_labels, resolved_cohort, usable_rows
-from lossrank.operators.ordering import kth_values, prefix_sums, row_ranks
+from lossrank.operators.ordering import kth_values, prefix_sums, rank_bands, row_ranks
 from lossrank.operators.split import (
     cutoff_position,
     fold_sizes,
@@ -192,3 +192,12 @@ def test_isotonic_pools_equal_scores(spark):
     got = [r["prediction"] for r in model.transform(probe).orderBy("s").collect()]
     for g, e in zip(got, [0, 1 / 6, 1 / 3, 2 / 3, 1]):
         assert math.isclose(g, e, abs_tol=1e-12)
+
+
+def test_bands_sort_only_ties(spark):
+    values = [None, 1.0, 1.0, 1.0, 2.0, 2.0, 5.0, 7.0] * 3
+    rows = spark.createDataFrame([(i % 2, v, i) for i, v in enumerate(values)], "y int, v double, i int").repartition(3)
+    got = {r["i"]: r["band"] for r in rank_bands(rows, "y", F.col("v"), [F.col("i").asc()], {0: [2, 7], 1: [0, 5, 99]}, "band").collect()}
+    for c, cuts in ((0, [2, 7]), (1, [0, 5, 99])):
+        order = sorted((i for i in range(len(values)) if i % 2 == c), key=lambda i: (values[i] is not None, values[i] or 0, i))
+        assert [got[i] for i in order] == [sum(cut <= rank for cut in cuts) for rank in range(len(order))]

@@ -9,7 +9,9 @@ from collections import Counter
 
 import pytest
 
+from lossrank.operators.features import feature_roles
 from lossrank.plans import study_jobs
+from lossrank.plans.ranking import run_expected_loss
 from lossrank.sources.csv_files import read_csv_listings
 from lossrank.sources.listings import read_listings
 
@@ -88,3 +90,26 @@ def test_segment_lgd_keeps_the_portfolio_mean(spark, sf0001):
         ranked = sorted(rows, key=lambda r: r[f"rank_{kind}"])
         assert [r["ListingKey"] for r in ranked] == [r["ListingKey"] for r in ordered]
     assert spark.read.parquet(out + "/comparison").count() == 2
+
+
+def test_unlisted_csv_columns_get_the_type_of_their_values(spark, tmp_path):
+    # Made-up exports: two files that disagree on a column only together.
+    header = "Term,Score,Flag,Amount,Mixed,Empty,Note\n"
+    (tmp_path / "a.csv").write_text(header + '36,1,True,1.5,7,NA,"a, ""b"""\n36.0,,false,2e3,8,,x\n')
+    (tmp_path / "b.csv").write_text(header + "60,-3,NA,+.5,12d,n/a, x \n")
+    rows = read_csv_listings(spark, str(tmp_path))
+    assert dict(rows.dtypes) == {"Term": "int", "Score": "bigint", "Flag": "boolean", "Amount": "double", "Mixed": "string",
+                                 "Empty": "string", "Note": "string"}
+    assert sorted(map(tuple, rows.collect()), key=str) == sorted([
+        (36, 1, True, 1.5, "7", None, 'a, "b"'), (36, None, False, 2000.0, "8", None, "x"), (60, -3, None, 0.5, "12d", None, " x ")], key=str)
+    kinds = {name: kind for _, name, kind in feature_roles(rows.schema)}
+    assert [kinds[c] for c in ("Score", "Flag", "Amount", "Mixed")] == ["numeric"] * 3 + ["categorical"]
+
+
+def test_ablation(spark, sf001):
+    rows = {r["left_out"]: r.asDict() for r in study_jobs.feature_ablation(spark, sf001).collect()}
+    assert set(rows) == {"none", "pricing", "bureau", "borrower", "loan"}
+    listings = read_listings(spark, sf001)
+    for name, book in (("none", listings), ("bureau", listings.drop(*study_jobs.FEATURE_GROUPS["bureau"]))):
+        found = run_expected_loss(book, save=False).metrics
+        assert all(math.isclose(found[m], rows[name][m], rel_tol=1e-4) for m in found)
