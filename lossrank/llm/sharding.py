@@ -77,3 +77,20 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
         grown.alias("grown_shard"))
     return with_slots(rows).select("doc_id", "size", "text_crc32", "law", "shard",
                                    F.col("slot").cast("long").alias("slot"), "grown_shard")
+
+
+def shard_sizes(spark: SparkSession, folder: str, most: int = 16) -> DataFrame:
+    """Documents and text bytes of every shard while shards are added one by one, to see how even they stay.
+
+    Returns ``n_shards``, ``shard``, ``rows`` and ``bytes``; an empty shard has 0 of both.
+    A document's scores are computed once, since the first n of them place it among n shards.
+    """
+    scores = F.array(*[F.struct(s.alias("score"), F.lit(i).alias("shard"))
+                       for i, s in enumerate(shard_scores([F.col("doc_id")], [1.0] * most))])
+    counts = F.explode(F.sequence(F.lit(1), F.lit(most))).alias("n_shards")
+    placed = read_table(spark, folder, "documents").select(F.octet_length(text_or_empty()).alias("size"), scores.alias("scores"))
+    placed = placed.select("*", counts).select("n_shards", "size", F.array_min(F.slice("scores", F.lit(1), F.col("n_shards")))["shard"].alias("shard"))
+    found = placed.groupBy("n_shards", "shard").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"))
+    every = spark.range(1).select(counts).select("n_shards", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard"))
+    return every.join(found, ["n_shards", "shard"], "left").select(
+        "n_shards", "shard", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "bytes")])

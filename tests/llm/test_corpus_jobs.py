@@ -322,3 +322,12 @@ def test_long_labelled_texts_are_learned_from(spark, monkeypatch):
     net = quality_net.learn_quality(docs, spark.createDataFrame([(i, i % 2) for i in range(80)], "doc_id long, quality int"))
     scores = {r["doc_id"]: r["score"] for r in quality_net.score_quality(docs, net).collect()}
     assert all((scores[i] > 0.5) == bool(i % 2) for i in range(80))
+
+
+def test_shard_sizes_while_shards_are_added(spark, sf0001, docs, empty_folder):
+    out = sharding.shard_sizes(spark, sf0001).toPandas()
+    assert len(out) == 136 and set(zip(out.n_shards, out.shard)) == {(n, s) for n in range(1, 17) for s in range(n)}
+    assert (out.groupby("n_shards")["rows"].sum() == len(docs)).all()
+    assert (out.groupby("n_shards")["bytes"].sum() == sum(len(t.encode()) for t in docs)).all()
+    assert all((sizes.sort_values("n_shards")["bytes"].diff().dropna() <= 0).all() for _, sizes in out.groupby("shard"))
+    assert sharding.shard_sizes(spark, empty_folder).agg({"rows": "sum"}).first()[0] == 0
