@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,10 +81,12 @@ def linear_model(spec: FeatureSpec, weights: list[np.ndarray]) -> PDModel:
     """A model from the weights of fits over the layout of ``spec``."""
     columns = np.column_stack(weights)
     at = {c: columns[1 + i].tolist() for i, c in enumerate(spec.numeric)}
-    per_index = pd.DataFrame({"index": np.arange(len(spec.numeric), spec.size, dtype=np.int32),
-                              "weights": list(columns[1 + len(spec.numeric):])})
+    slots = np.ascontiguousarray(columns[1 + len(spec.numeric):])
+    ends = np.arange(len(slots) + 1, dtype=np.int32) * len(weights)
     spark = spec.slots.sparkSession
-    table = spark.createDataFrame(per_index, "index int, weights array<double>") if len(per_index) else \
+    # An Arrow table is taken as it is, whatever the session's settings for pandas.
+    table = spark.createDataFrame(pa.table({"index": np.arange(len(spec.numeric), spec.size, dtype=np.int32),
+                                            "weights": pa.ListArray.from_arrays(ends, slots.ravel())})) if len(slots) else \
         spark.createDataFrame([], "index int, weights array<double>")
     return PDModel(columns[0].tolist(), {c: (spec.medians[c], w) for c, w in at.items()},
                    {c: columns[1 + spec.fill[c]].tolist() for c in spec.categorical},
