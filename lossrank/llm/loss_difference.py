@@ -207,7 +207,8 @@ def loss_differences(docs: DataFrame, target: DataFrame, chunk_bytes: int = CHUN
     ship_library(docs.sparkSession)
     marks = target.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(True).alias("target")).distinct()
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
-    texts = texts.join(marks, "doc_id", "left").select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"))
+    # The list of target documents grows with the table, so it is never broadcast.
+    texts = texts.join(marks.hint("merge"), "doc_id", "left").select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"))
     chunks = staged(texts.mapInArrow(_pack(chunk_bytes), _CHUNKS), "text-chunks")
     size = chunks.agg(F.sum("bytes")).first()[0] or 0
     ranges = max(1, -(-size // (RANGE_CHUNKS * chunk_bytes)))
