@@ -19,6 +19,7 @@ from lossrank.operators.features import (
     learn_features,
     modes_from_counts,
 )
+from lossrank.operators.labels import exposure_column
 from lossrank.operators.logistic import Fit
 from lossrank.operators.medians import exact_medians
 from lossrank.operators.model import fit_models, fit_pd
@@ -175,6 +176,18 @@ def open_loans(listings: DataFrame, cfg: RankConfig = DEFAULT) -> DataFrame:
     return listings.where(status.isin(*OPEN_STATUSES) | status.rlike(PAST_DUE_PATTERN))
 
 
+def scored_open_loans(spark: SparkSession, folder: str, cfg: RankConfig = DEFAULT, model_dir: str | None = None) -> DataFrame:
+    """All columns of the open loans with ``pd_pred`` and ``lgd_pred`` of a saved model.
+
+    Without ``model_dir`` the default run is trained and saved first.
+    """
+    if model_dir is None:
+        model_dir = fresh_dir(spark, "open_book_model")
+        run_expected_loss(read_listings(spark, folder), cfg, out_dir=model_dir)
+    saved = load_model(spark, model_dir)
+    return saved.model.score(open_loans(read_listings(spark, folder), cfg)).withColumn("lgd_pred", F.lit(saved.lgd))
+
+
 def score_open_book(spark: SparkSession, folder: str, cfg: RankConfig = DEFAULT,
                     model_dir: str | None = None) -> DataFrame:
     """Score open loans with a saved PD model and LGD and rank them by expected loss.
@@ -183,15 +196,8 @@ def score_open_book(spark: SparkSession, folder: str, cfg: RankConfig = DEFAULT,
     open loan is ranked (exact global rank, no single-task window); loans with
     no exposure get no expected loss and rank last.
     """
-    if model_dir is None:
-        model_dir = fresh_dir(spark, "score_open_book")
-        run_expected_loss(read_listings(spark, folder), cfg, out_dir=model_dir)
-    stored = load_model(spark, model_dir)
-    from lossrank.operators.labels import exposure_column
-
-    listings = read_listings(spark, folder)
-    book = open_loans(listings, cfg).withColumn("ead", col_of(exposure_column(listings, cfg)).cast("double"))
-    scored = stored.model.score(book).withColumn("lgd_pred", F.lit(stored.lgd)) \
+    scored = scored_open_loans(spark, folder, cfg, model_dir)
+    scored = scored.withColumn("ead", col_of(exposure_column(scored, cfg)).cast("double")) \
         .withColumn("el_pred", F.col("pd_pred") * F.col("lgd_pred") * F.col("ead"))
     keep = scored.select("ListingNumber", "ListingKey", "LoanStatus", "pd_pred", "lgd_pred", "ead", "el_pred")
     ranked = row_ranks(keep, None, [F.col("el_pred").desc_nulls_last(), F.col("ListingKey").asc()], rank_col="_r")
