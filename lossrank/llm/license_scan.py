@@ -21,7 +21,7 @@ from lossrank.llm.tables import read_table, staged, text_or_empty
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # What stands between words once A-Z are lower-case.
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-INDEX_WORDS = 4
+INDEX_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -34,22 +34,51 @@ class Template:
     base: bool = False
 
 
-# Phrases whose every place is counted, then well-known sentences of common licences.
+# Phrases whose every place is counted, then the notices that common licences ask to put into files.
 TEMPLATES = [
     Template("mit", "mit license", "mit license", True),
     Template("apache", "apache license", "apache license", True),
     Template("gpl", "general public license", "general public license", True),
-    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software",
+    Template("mit", """
+        permission is hereby granted free of charge to any person obtaining a copy of this software and associated
+        documentation files the software to deal in the software without restriction including without limitation the
+        rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit
+        persons to whom the software is furnished to do so subject to the following conditions the above copyright
+        notice and this permission notice shall be included in all copies or substantial portions of the software""",
              "permission is hereby granted free of charge"),
-    Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
+    Template("apache", """
+        licensed under the apache license version 2 0 the license you may not use this file except in compliance with
+        the license you may obtain a copy of the license at http www apache org licenses license 2 0 unless required by
+        applicable law or agreed to in writing software distributed under the license is distributed on an as is basis
+        without warranties or conditions of any kind either express or implied""",
+             "you may not use this file except in compliance with the license"),
+    Template("gpl", """
+        this program is free software you can redistribute it and or modify it under the terms of the gnu general public
+        license as published by the free software foundation either version 3 of the license or at your option any later
+        version this program is distributed in the hope that it will be useful but without any warranty""",
+             "under the terms of the gnu general public license"),
+    Template("lgpl", "gnu lesser general public license", "lesser general public license"),
+    Template("bsd", """
+        redistribution and use in source and binary forms with or without modification are permitted provided that the
+        following conditions are met 1 redistributions of source code must retain the above copyright notice this list
+        of conditions and the following disclaimer 2 redistributions in binary form must reproduce the above copyright
+        notice this list of conditions and the following disclaimer in the documentation and or other materials
+        provided with the distribution""",
              "redistribution and use in source and binary forms"),
-    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee",
+    Template("isc", """
+        permission to use copy modify and or distribute this software for any purpose with or without fee is hereby
+        granted provided that the above copyright notice and this permission notice appear in all copies""",
              "permission to use copy modify and or distribute this software"),
-    Template("mpl", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
-    Template("lgpl", "gnu lesser general public license", "lesser general public license"),
-    Template("epl", "made available under the terms of the eclipse public license", "eclipse public license"),
-    Template("unlicense", "this is free and unencumbered software released into the public domain",
-             "free and unencumbered software"),
+    Template("mpl", """
+        this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not
+        distributed with this file you can obtain one at https mozilla org mpl 2 0""", "mozilla public license"),
+    Template("epl", """
+        this program and the accompanying materials are made available under the terms of the eclipse public license
+        2 0 which is available at https www eclipse org legal epl 2 0""", "eclipse public license"),
+    Template("unlicense", """
+        this is free and unencumbered software released into the public domain anyone is free to copy modify publish use
+        compile sell or distribute this software either in source code form or as a compiled binary for any purpose
+        commercial or non commercial and by any means""", "free and unencumbered software"),
     Template("cc-by", "licensed under cc by 4 0", "licensed under cc by 4 0"),
     Template("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
     Template("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
