@@ -151,7 +151,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, file_ids: in
             yield close()
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().cast("binary").alias("text"))
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    # The row id splits the rows of an id that is repeated very often.
+    rows = rows.withColumn("row", F.monotonically_increasing_id())
+    ordered = rows.repartitionByRange("doc_id", "row").sortWithinPartitions("doc_id", "row")
     files = staged(ordered.mapInArrow(write, "name string, place long, ids long"), "token-file-list")
     # One row per file, so a single running sum over them stays small.
     before = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
