@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 import lossrank
 
-# Partial sums that are added up by one task, or at last by the driver.
+# Vectors that one task adds up.
 FAN_IN = 16
+# Numbers in one slice of a vector.
+SLICE = 4096
 
 _shipped: set[str] = set()
 
@@ -36,22 +38,28 @@ def ship_library(spark: SparkSession) -> None:
 def sum_over_tasks(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray | None:
     """The sum of the vectors that ``work`` makes of each task's rows; None without any.
 
-    A task that has nothing to add returns an empty vector.  Many vectors are added
-    up in stages, so the driver gets a few whatever the number of tasks.
+    A task that has nothing to add returns an empty vector.  The vectors of many tasks
+    are cut into slices that other tasks add up, so the driver gets one vector
+    whatever the number of tasks.
     """
+    n_tasks = rows.rdd.getNumPartitions()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = np.asarray(work(batches), float)
-        if len(part):
-            yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()], pa.int32()),
-                                              pa.array([part.tobytes()], pa.binary())], names=["part", "total"])
+        starts = range(0, len(part), SLICE)
+        if starts:
+            yield pa.RecordBatch.from_arrays([
+                pa.array(starts, pa.int64()), pa.array([TaskContext.get().partitionId()] * len(starts), pa.int32()),
+                pa.array([part[start:start + SLICE].tobytes() for start in starts], pa.binary())], names=["start", "task", "total"])
 
     def add(parts: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(part.as_py()) for part in parts.column("total"))
-        return pa.table({"part": parts.column("part")[:1], "total": pa.array([total.tobytes()], pa.binary())})
-
-    left, parts = rows.rdd.getNumPartitions(), rows.mapInArrow(run, "part int, total binary")
-    while left > FAN_IN:
-        left = -(-left // FAN_IN)
-        parts = parts.withColumn("part", F.col("part") % left).groupBy("part").applyInArrow(add, "part int, total binary")
-    found = [np.frombuffer(row["total"]) for row in parts.select("total").collect()]
-    return sum(found) if found else None
+        # In the order of the tasks, so that a repeated run rounds alike.
+        total = sum(np.frombuffer(part.as_py()) for part in parts.sort_by("task").column("total"))
+        return pa.table({"start": parts.column("start")[:1], "task": parts.column("task")[:1], "total": pa.array([total.tobytes()], pa.binary())})
+
+    schema = "start long, task int, total binary"
+    parts = rows.mapInArrow(run, schema)
+    if n_tasks > 1:
+        parts = parts.repartition(-(-n_tasks // FAN_IN), "start").groupBy("start").applyInArrow(add, schema)
+    found = {row["start"]: np.frombuffer(row["total"]) for row in parts.select("start", "total").collect()}
+    return np.concatenate([found[start] for start in sorted(found)]) if found else None
