@@ -6,6 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from lossrank.operators.features import learn_features
+from lossrank.operators.logistic import Fit
+from lossrank.operators.model import fit_models
 from lossrank.workers import ship_library, sum_over_tasks
 
 
@@ -37,3 +40,19 @@ def test_the_driver_gets_one_vector_of_all_tasks(spark, collected):
         assert np.array_equal(sum_over_tasks(rows, vector), np.arange(10_000) * float(total))
         assert collected == [80_000]
     assert sum_over_tasks(spark.range(0, 0, 1, 3), vector) is None
+
+
+def _loans(spark, n_parts: int):
+    rows = [(float(i % 7), f"job {i % 50}", int(i % 3 == 0)) for i in range(600)]
+    return spark.createDataFrame(rows, "x double, t string, y_pd int").repartition(n_parts, "t").persist()
+
+
+def test_fits_with_shared_passes_send_as_much_from_many_tasks_as_from_one(spark, collected):
+    sent, weights = [], []
+    for n_parts in (1, 6):
+        loans = _loans(spark, n_parts)
+        spec = learn_features(loans)
+        collected.clear()
+        weights.append(fit_models(loans, spec, [Fit(), Fit(left_out=spec.ranges(["t"])), Fit(left_out=spec.ranges(["x"]))]).intercepts)
+        sent.append(max(collected))
+    assert np.allclose(*weights) and sent[0] == sent[1]
