@@ -32,6 +32,8 @@ FREQUENT = 128
 # A fit ends when the next Newton step would lower the objective by less than half of this.
 TOLERANCE = 1e-12
 MAX_STEPS = 200
+# Rows that a task works on at a time.
+BLOCK_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -51,17 +53,19 @@ class _Ask:
     along: np.ndarray | None = None
 
 
+def _record(n_numbers: int, n_texts: int) -> np.dtype:
+    """One encoded row: its numbers, a category slot per text feature, its label and its fold."""
+    return np.dtype([("numbers", float, (n_numbers,)), ("slots", np.int32, (n_texts,)), ("label", np.int8), ("fold", np.int8)])
+
+
 class _Block:
     """Rows in memory: scaled numbers with a leading 1, category slots (-1: unseen), labels, folds."""
 
-    def __init__(self, row: dict, center: np.ndarray, width: np.ndarray):
-        n = row["n"]
-        numbers = np.frombuffer(row["numbers"]).reshape(n, len(center))
-        self.numbers = np.hstack([np.ones((n, 1)), (numbers - center) / width])
-        slots = np.frombuffer(row["slots"], np.int32)
-        self.slots = slots.reshape(n, len(slots) // n)
-        self.label = np.frombuffer(row["labels"], np.int8).astype(float)
-        self.fold = np.frombuffer(row["folds"], np.int8)
+    def __init__(self, records: np.ndarray, center: np.ndarray, width: np.ndarray):
+        self.numbers = np.hstack([np.ones((len(records), 1)), (records["numbers"] - center) / width])
+        self.slots = records["slots"].astype(np.intp)
+        self.label = records["label"].astype(float)
+        self.fold = records["fold"]
 
     def times(self, vector: np.ndarray) -> np.ndarray:
         first = self.numbers.shape[1]
@@ -84,7 +88,15 @@ class _Block:
 
 
 def _blocks_of(batches: Iterator[pa.RecordBatch], center: np.ndarray, width: np.ndarray) -> Iterator[_Block]:
-    return (_Block(row, center, width) for batch in batches for row in batch.to_pylist())
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = batch.column("row")
+        n_texts = (len(rows[0].as_py()) - _record(len(center), 0).itemsize) // 4
+        # Records of one length lie next to each other and are read where they are.
+        records = np.frombuffer(rows.buffers()[2], _record(len(center), n_texts), len(rows))
+        for start in range(0, len(records), BLOCK_ROWS):
+            yield _Block(records[start:start + BLOCK_ROWS], center, width)
 
 
 def _rates(margins: np.ndarray) -> np.ndarray:
@@ -125,23 +137,29 @@ def _answers(blocks: Iterator[_Block], asks: list[_Ask], n_slots: int, frequent:
     return np.concatenate([part.ravel() for total in sums for part in total]) if sums else np.empty(0)
 
 
-def _row_blocks(rows: DataFrame, n_numbers: int) -> DataFrame:
-    """The encoded rows as binary blocks, kept in memory or on disk for all passes."""
+def _records(rows: DataFrame, n_numbers: int) -> DataFrame:
+    """The encoded rows as one short binary ``row`` each, kept in memory or on disk for all passes.
+
+    Spark hands them to Python in batches of a limited number of rows, so a task's
+    memory does not depend on how many rows it reads.
+    """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
+            n = batch.num_rows
+            if not n:
                 continue
-            numbers = np.asarray(batch.column("numbers").flatten(), float).reshape(batch.num_rows, n_numbers)
+            numbers = np.asarray(batch.column("numbers").flatten(), float).reshape(n, n_numbers)
             if not np.isfinite(numbers).all():
                 raise ValueError("a numeric feature holds an infinite value")
-            yield pa.RecordBatch.from_pydict({
-                "n": [batch.num_rows], "numbers": [numbers.tobytes()],
-                "slots": [np.asarray(batch.column("slots").flatten(), np.int32).tobytes()],
-                "labels": [np.asarray(batch.column("y_pd"), np.int8).tobytes()],
-                "folds": [np.asarray(batch.column("fold"), np.int8).tobytes()]})
+            slots = np.asarray(batch.column("slots").flatten(), np.int32).reshape(n, -1)
+            records = np.empty(n, _record(n_numbers, slots.shape[1]))
+            records["numbers"], records["slots"] = numbers, slots
+            records["label"], records["fold"] = np.asarray(batch.column("y_pd")), np.asarray(batch.column("fold"))
+            ends = np.arange(n + 1, dtype=np.int32) * np.int32(records.itemsize)
+            yield pa.RecordBatch.from_arrays([pa.Array.from_buffers(
+                pa.binary(), n, [None, pa.py_buffer(ends), pa.py_buffer(records.tobytes())])], names=["row"])
 
-    return rows.mapInArrow(pack, "n long, numbers binary, slots binary, labels binary, folds binary") \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    return rows.mapInArrow(pack, "row binary").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _objective(answer: np.ndarray, point: np.ndarray, penalty: np.ndarray, used: np.ndarray, first: int, frequent: np.ndarray):
@@ -210,14 +228,14 @@ def fit_logistic(rows: DataFrame, n_numbers: int, n_slots: int, fits: list[Fit])
     of one class is an error.
     """
     ship_library(rows.sparkSession)
-    blocks = _row_blocks(rows, n_numbers)
+    records = _records(rows, n_numbers)
     try:
-        return _fit_blocks(blocks, n_numbers, n_slots, fits)
+        return _fit_records(records, n_numbers, n_slots, fits)
     finally:
-        blocks.unpersist()
+        records.unpersist()
 
 
-def _fit_blocks(blocks: DataFrame, n_numbers: int, n_slots: int, fits: list[Fit]) -> list[np.ndarray]:
+def _fit_records(records: DataFrame, n_numbers: int, n_slots: int, fits: list[Fit]) -> list[np.ndarray]:
     plain = (np.zeros(n_numbers), np.ones(n_numbers))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
@@ -228,7 +246,7 @@ def _fit_blocks(blocks: DataFrame, n_numbers: int, n_slots: int, fits: list[Fit]
             np.add.at(classes, (block.fold.astype(int) + 1, block.label.astype(int)), 1)
         return np.concatenate([moments.ravel(), per_slot, classes.ravel()])
 
-    total = sum_over_tasks(blocks, describe)
+    total = sum_over_tasks(records, describe)
     if total is None or not total[0]:
         raise ValueError("the train set is empty")
     moments, per_slot, classes = np.split(total, np.cumsum([2 * (n_numbers + 1), n_slots + 1]))
@@ -253,7 +271,7 @@ def _fit_blocks(blocks: DataFrame, n_numbers: int, n_slots: int, fits: list[Fit]
 
         corner = (n_numbers + 1 + len(frequent)) ** 2
         sizes = [len(penalty) + 1 if ask.along is not None else len(penalty) + corner + n_slots + 3 for ask in asked]
-        answers = np.split(sum_over_tasks(blocks, answer), np.cumsum(sizes)[:-1])
+        answers = np.split(sum_over_tasks(records, answer), np.cumsum(sizes)[:-1])
         for i, part in zip(list(asks), answers):
             try:
                 asks[i] = runs[i].send(part)

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from lossrank.operators import logistic
 from lossrank.operators.features import learn_features
 from lossrank.operators.logistic import Fit
 from lossrank.operators.model import fit_models
@@ -56,3 +57,24 @@ def test_fits_with_shared_passes_send_as_much_from_many_tasks_as_from_one(spark,
         weights.append(fit_models(loans, spec, [Fit(), Fit(left_out=spec.ranges(["t"])), Fit(left_out=spec.ranges(["x"]))]).intercepts)
         sent.append(max(collected))
     assert np.allclose(*weights) and sent[0] == sent[1]
+
+
+def test_a_fit_reads_many_rows_in_small_portions(spark, monkeypatch):
+    largest = []
+
+    def sizes(batches):
+        yield pa.RecordBatch.from_pydict({"size": [max(batch.nbytes for batch in batches)]})
+
+    def watched(rows, work):
+        largest.append(max(row["size"] for row in rows.mapInArrow(sizes, "size long").collect()))
+        return sum_over_tasks(rows, work)
+
+    monkeypatch.setattr(logistic, "sum_over_tasks", watched)
+    loans, setting = _loans(spark, 1), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "50")
+    try:
+        fit_models(loans, learn_features(loans), [Fit()])
+    finally:
+        spark.conf.set(setting, before)
+    assert max(largest) < 50 * 40  # all 600 rows take over 8,000 bytes
