@@ -97,7 +97,9 @@ def fit_models(train: DataFrame, spec: FeatureSpec, fits: list[Fit]) -> PDModel:
     """Several logistic fits on the same train rows, in shared passes; ``fold`` is read where the rows have it."""
     rows = train if "fold" in train.columns else train.withColumn("fold", F.lit(-1))
     encoded = encode_rows(rows, spec, ["y_pd", "fold"])
-    return linear_model(spec, fit_logistic(encoded, len(spec.numeric), spec.size - len(spec.numeric), fits))
+    n = len(spec.numeric)
+    texts = [(start - n, end - n) for start, end in spec.ranges(spec.categorical)]
+    return linear_model(spec, fit_logistic(encoded, n, texts, fits))
 
 
 def fit_pd(train: DataFrame, spec: FeatureSpec, cfg: RankConfig = DEFAULT) -> PDModel:

@@ -8,6 +8,7 @@ import pytest
 
 from lossrank import workers
 from lossrank.config import DEFAULT
+from lossrank.operators import logistic
 from lossrank.operators.calibration import fit_calibrated
 from lossrank.operators.features import learn_features
 from lossrank.operators.logistic import Fit
@@ -90,6 +91,25 @@ def test_fits_with_shared_passes_equal_fits_of_their_own(train):
     _assert_same_weights(weights[:, 2], want[:len(spec.numeric)])
 
 
+def test_weights_do_not_depend_on_how_rare_categories_are_fitted(train, monkeypatch):
+    spec, folds = learn_features(train, DEFAULT), calibration_folds(train).persist()
+    fits = [Fit(), Fit(held_out=1), Fit(left_out=spec.ranges(["BorrowerAPR", "Occupation"])), Fit(left_out=spec.ranges(["FirstRecordedCreditLine"]))]
+
+    def weights() -> np.ndarray:
+        model = fit_models(folds, spec, fits)
+        categories = np.array([row["weights"] for row in model.categories.orderBy("index").collect()])
+        return np.vstack([model.intercepts, [w for _, w in model.numbers.values()], categories])
+
+    plain = weights()
+    monkeypatch.setattr(logistic, "MANY_RARE", 100)
+    # Small portions part the rows of a category.
+    for rare_rows, portion in ((1000, 10_000), (5, 3)):
+        monkeypatch.setattr(logistic, "RARE_ROWS", rare_rows)
+        monkeypatch.setattr(logistic, "BLOCK_ROWS", portion)
+        _assert_same_weights(weights(), plain)
+    folds.unpersist()
+
+
 def test_scores_and_unseen_categories(spark, sf001, train):
     prep = prepare(read_listings(spark, sf001), DEFAULT)
     rows, test = train.toPandas(), prep.test.toPandas().sort_values(["ListingNumber", "PlatformScore", "Investors"], ignore_index=True)

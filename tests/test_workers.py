@@ -59,6 +59,19 @@ def test_fits_with_shared_passes_send_as_much_from_many_tasks_as_from_one(spark,
     assert np.allclose(*weights) and sent[0] == sent[1]
 
 
+def test_passes_of_a_fit_send_nothing_for_rare_categories(spark, collected):
+    sent = []
+    for n_jobs in (5000, 9000):
+        rows = [(float(i % 7), f"job {i % n_jobs}", int(i % 3 == 0)) for i in range(10_000)]
+        loans = spark.createDataFrame(rows, "x double, t string, y_pd int").persist()
+        spec = learn_features(loans)
+        collected.clear()
+        fit_models(loans, spec, [Fit(), Fit(left_out=spec.ranges(["x"]))])
+        # All but the counts of the categories and their weights at the end.
+        sent.append(max(sorted(collected)[:-2]))
+    assert sent[0] == sent[1]
+
+
 def test_a_fit_reads_many_rows_in_small_portions(spark, monkeypatch):
     largest = []
 
